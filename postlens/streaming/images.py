@@ -1,0 +1,45 @@
+"""Detecting objects in images as new files appear."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.operators import images as img
+from postlens.operators.dedup import latest_by_key
+from postlens.session import new_output_dir
+from postlens.sources.images import image_scan
+from postlens.streaming.common import IMAGE_FILES_SCHEMA, batch_sink, parquet_stream, read_batches, run_to_end
+
+SUMMARY_SCHEMA = ("message_id bigint, channel_name string, image_path string, detected_class string, "
+                  "confidence_score double, image_category string, num_detections int, batch int")
+SUMMARY_COLUMNS = ("message_id", "channel_name", "image_path", "detected_class", "confidence_score",
+                   "image_category", "num_detections")
+
+
+def stream_image_detection(images_stream: DataFrame, detector_boxes: DataFrame, output_root: str,
+                           checkpoint: str) -> None:
+    """Summarize each new image file once: keys from its path, boxes from the detector.
+
+    The detector's output is a static table joined to the stream; only path
+    keys and summaries are written, never image bytes.
+    """
+    keys = img.image_path_keys(image_scan(images_stream).select("path"))
+    summary = img.image_summary(keys, detector_boxes)
+    run_to_end(summary.writeStream.outputMode("append").foreachBatch(batch_sink(output_root)), checkpoint)
+
+
+def detection_records(spark: SparkSession, output_root: str) -> DataFrame:
+    """Current detection records, one per image path (a reprocessed file replaces its record)."""
+    rows = read_batches(spark, output_root, SUMMARY_SCHEMA)
+    return latest_by_key(rows, ["image_path"], [F.col("batch")],
+                         payload=[c for c in SUMMARY_COLUMNS if c != "image_path"]).select(*SUMMARY_COLUMNS)
+
+
+def stream_image_detection_job(spark: SparkSession, image_files_path: str,
+                               detector_boxes: DataFrame) -> DataFrame:
+    """Run the image stream from ``image_files_path`` into fresh records; return them."""
+    root = new_output_dir(spark, "stream_image_detection")
+    stream_image_detection(parquet_stream(spark, image_files_path, IMAGE_FILES_SCHEMA), detector_boxes,
+                           f"{root}/records", f"{root}/checkpoint")
+    return detection_records(spark, f"{root}/records")
