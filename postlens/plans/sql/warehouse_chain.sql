@@ -73,7 +73,8 @@ export_latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id, channel_name
              ORDER BY fetched_at DESC NULLS LAST, views DESC NULLS LAST, forwards DESC NULLS LAST,
-                      text DESC NULLS LAST, date DESC NULLS LAST) AS rn
+                      text DESC NULLS LAST, date DESC NULLS LAST,
+                      media_kind IS NOT NULL DESC, post_image DESC) AS rn
     FROM posts) WHERE rn = 1
 ),
 export_batch AS (

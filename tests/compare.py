@@ -38,19 +38,19 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+        return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     if isinstance(v, bytes):
         return v.hex()
     return v
 
 
 def spark_rows(df):
-    return list(df.columns), [tuple(norm(x) for x in r) for r in df.collect()]
+    return list(df.columns), [tuple(norm(x) for x in tuple(r)) for r in df.collect()]
 
 
 def diff(spark_df, base_dir: str, sql: str, limit: int = 5) -> str | None:
