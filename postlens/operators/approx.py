@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from postlens.session import ship_library_code
 
 from postlens.functions.text import has_text, qualifying_terms
 from postlens.operators.reports import _ranked, term_occurrences
@@ -47,6 +48,7 @@ def approx_top_terms(facts: DataFrame, k: int = 10, capacity: int = SKETCH_CAPAC
     terms = (facts.filter(has_text(F.col("message_text")))
                   .select("message_id", qualifying_terms(F.col("message_text")).alias("terms"))
                   .repartition("message_id"))
+    ship_library_code()
     sketches = terms.mapInPandas(summarize, "term string, n bigint")
     merged = sketches.groupBy("term").agg(F.sum("n").alias("est_mentions"))
     return (_ranked(merged, [F.col("est_mentions").desc(), F.col("term").asc()], k)

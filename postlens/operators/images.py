@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from postlens.session import ship_library_code
 
 from postlens.operators.dedup import latest_by_key
 
@@ -142,4 +143,5 @@ def detect_objects(images: DataFrame, model_factory: Callable[[], Detector],
                 out.append(boxes)
             yield pd.DataFrame({"path": batch["path"], "boxes": out})
 
+    ship_library_code()
     return images.select("path", "content").mapInPandas(run, f"path string, boxes {BOX_TYPE}")

@@ -2,7 +2,7 @@
 -- over the input tables.  Query files append their final SELECT after it.
 -- Times are turned into UTC timestamps without zone, so nothing depends on the
 -- session time zone.
-WITH
+WITH RECURSIVE
 lake_json AS (
   SELECT file_path, timezone('UTC', written_at) AS written_at, body
   FROM lake_files

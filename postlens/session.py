@@ -71,3 +71,14 @@ def work_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, never-used location under the work folder for one job's output."""
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def ship_library_code() -> None:
+    """Make functions of this package travel to Python workers by value.
+
+    Python-side operators (mapInPandas, applyInPandasWithState) then run even
+    where the package is not installed on the executors.
+    """
+    import postlens
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(postlens)

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from postlens.session import ship_library_code
 
 from postlens.operators.dedup import latest_by_key
 from postlens.operators.messages import MESSAGE_KEY, normalize_posts
@@ -70,12 +71,25 @@ _STATE_SCHEMA = ("t timestamp, v int, w int, x string, d timestamp, channel stri
 _DELTA_SCHEMA = "channel_name string, day date, posts bigint, views bigint"
 
 
-def _version_key(row) -> tuple:
-    """Sort key of a version with nulls smallest, as Spark orders structs."""
-    key = []
-    for value in (row["t"], row["v"], row["w"], row["x"], row["d"]):
-        key.append((0, 0) if value is None or (not isinstance(value, str) and pd.isna(value)) else (1, value))
-    return tuple(key)
+def _clean(value):
+    """A pandas cell as a plain Python value; NaN and NaT become None."""
+    if value is None:
+        return None
+    try:
+        if pd.isna(value):
+            return None
+    except (TypeError, ValueError):
+        return value
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def _version_key(version: dict) -> tuple:
+    """Sort key of a version (fetched_at, views, forwards, text, date), nulls smallest."""
+    return tuple((0, 0) if version[k] is None else (1, version[k]) for k in ("t", "v", "w", "x", "d"))
 
 
 def _daily_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -83,24 +97,25 @@ def _daily_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
     old = None
     if state.exists:
         t, v, w, x, d, channel, day, views, has_day = state.get
-        old = {"t": t, "v": v, "w": w, "x": x, "d": d, "channel": channel, "day": day,
-               "views": views, "has_day": has_day}
+        old = {"t": t, "v": v, "w": w, "x": x, "d": d, "day": day, "views": views, "has_day": has_day}
     best = old
     for pdf in pdfs:
-        for row in pdf.to_dict("records"):
-            if best is None or _version_key(row) > _version_key(best):
-                best = row
+        for row in pdf[["t", "v", "w", "x", "d"]].to_dict("records"):
+            candidate = {k: _clean(v) for k, v in row.items()}
+            if best is None or _version_key(candidate) > _version_key(best):
+                best = candidate
     if best is old:
         return
+    channel = key[1]
     out = []
     if old is not None and old["has_day"]:
-        out.append((old["channel"], old["day"], -1, -int(old["views"])))
-    has_day = best["d"] is not None and not pd.isna(best["d"])
-    day = pd.Timestamp(best["d"]).date() if has_day else None
-    views = 0 if best["v"] is None or pd.isna(best["v"]) else int(best["v"])
+        out.append((channel, old["day"], -1, -int(old["views"])))
+    has_day = best["d"] is not None
+    day = best["d"].date() if has_day else None
+    views = 0 if best["v"] is None else int(best["v"])
     if has_day:
-        out.append((key[1], day, 1, views))
-    state.update((best["t"], best["v"], best["w"], best["x"], best["d"], key[1], day, views, has_day))
+        out.append((channel, day, 1, views))
+    state.update((best["t"], best["v"], best["w"], best["x"], best["d"], channel, day, views, has_day))
     if out:
         yield pd.DataFrame(out, columns=["channel_name", "day", "posts", "views"])
 
@@ -116,6 +131,7 @@ def stream_channel_daily_counts(posts_stream: DataFrame, output_root: str, check
         F.col("id").alias("message_id"), "channel_name", F.col("fetched_at").alias("t"),
         F.col("views").alias("v"), F.col("forwards").alias("w"), F.col("text").alias("x"),
         F.col("date").alias("d"))
+    ship_library_code()
     deltas = rows.groupBy("message_id", "channel_name").applyInPandasWithState(
         _daily_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     run_to_end(deltas.writeStream.outputMode("append").foreachBatch(batch_sink(output_root)), checkpoint)
