@@ -136,7 +136,7 @@ def current_from_lake(parsed: DataFrame) -> DataFrame:
                   .withColumn("loaded_at", F.col("written_at")))
 
 
-def upsert_messages(current: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_messages(current: DataFrame, batch: DataFrame, keep_raw_data: bool = True) -> DataFrame:
     """The raw message table: one row per key of either input.
 
     ``current`` holds parsed lake rows (file_path, written_at, position) and
@@ -144,9 +144,11 @@ def upsert_messages(current: DataFrame, batch: DataFrame) -> DataFrame:
     current rows the latest file wins (written_at, then path, then position);
     within the batch the latest fetch; a batch row always replaces the current
     one, every column included.  Everything happens in one keyed aggregate, so
-    the merge costs a single shuffle.  Keys compare exactly.
+    the merge costs a single shuffle.  Keys compare exactly.  Without
+    ``keep_raw_data`` the audit copy of each record is left out, which keeps
+    it out of the shuffle when only the typed columns are needed.
     """
-    cols = list(RAW_COLUMNS) + ["raw_data"]
+    cols = list(RAW_COLUMNS) + (["raw_data"] if keep_raw_data else [])
     cur = current.select(*cols, F.struct(
         F.lit(0).alias("p"), F.col("written_at").alias("t"), F.col("file_path").alias("f"),
         F.col("position").cast("int").alias("n"), F.lit(None).cast("int").alias("v"),

@@ -29,11 +29,12 @@ def connected_components(links: DataFrame, max_iterations: int = 64) -> DataFram
 
     Each round gives every vertex the smallest label among itself and its
     neighbours; labels only decrease, and the loop stops when a round changes
-    none.  Labels are checkpointed to the shared checkpoint folder each round,
-    which cuts the lineage and survives lost executors.
+    none.  The links and each round's labels are checkpointed to the shared
+    checkpoint folder, which cuts the lineage and survives lost executors.
     """
     from postlens.session import work_root
     work_root(links.sparkSession)
+    links = links.checkpoint()
     labels = links.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
     for _ in range(max_iterations):
         offered = (links.join(labels.withColumnRenamed("v", "b"), "b")

@@ -59,6 +59,25 @@ def term_mentions(facts: DataFrame) -> DataFrame:
                  F.collect_set("channel_name").alias("channels")))
 
 
+def term_totals(facts: DataFrame) -> DataFrame:
+    """Per term: mention_count, total_views, total_forwards and its sorted channels.
+
+    One pass: after the (term, message) aggregate, each message's channels are
+    exploded and the first of them carries the message's numbers, so a single
+    per-term aggregate counts every message once and gathers the channel set.
+    Both aggregates combine map-side; a term's channel set is bounded by the
+    number of channels, whatever the number of its posts.
+    """
+    per_channel = term_mentions(facts).select(
+        "term", "views", "forwards", F.posexplode("channels").alias("i", "channel_name"))
+    first = F.col("i") == 0
+    return (per_channel.groupBy("term")
+            .agg(F.count_if(first).alias("mention_count"),
+                 F.sum(F.when(first, F.col("views"))).alias("total_views"),
+                 F.sum(F.when(first, F.col("forwards"))).alias("total_forwards"),
+                 F.collect_set("channel_name").alias("channels")))
+
+
 def top_terms(facts: DataFrame, limit: int = 10, min_mentions: int = 1) -> DataFrame:
     """The most mentioned terms with their views, forwards and channels.
 
@@ -68,20 +87,13 @@ def top_terms(facts: DataFrame, limit: int = 10, min_mentions: int = 1) -> DataF
     """
     _check_range("limit", limit, 1, 100)
     _check_range("min_mentions", min_mentions, 1)
-    mentions = term_mentions(facts)
-    per_term = (mentions.groupBy("term")
-                .agg(F.count(F.lit(1)).alias("mention_count"),
-                     F.sum("views").alias("total_views"), F.sum("forwards").alias("total_forwards"))
-                .filter(F.col("mention_count") >= min_mentions))
+    per_term = term_totals(facts).filter(F.col("mention_count") >= min_mentions)
     order = [F.col("mention_count").desc(), F.col("total_views").desc(), F.col("term").asc()]
-    top = _ranked(per_term, order, limit)
-    # Channels are gathered only for the ranked terms; at most `limit` rows are broadcast.
-    channels = (mentions.join(F.broadcast(top.select("term")), "term", "left_semi")
-                .select("term", F.explode("channels").alias("channel_name"))
-                .groupBy("term").agg(F.sort_array(F.collect_set("channel_name")).alias("channels")))
-    return (top.join(F.broadcast(channels), "term")
-               .select("rank", "term", "mention_count", "total_views", "total_forwards", "channels")
-               .orderBy("rank"))
+    return (_ranked(per_term, order, limit)
+            .select("rank", "term", "mention_count", F.col("total_views").cast("bigint").alias("total_views"),
+                    F.col("total_forwards").cast("bigint").alias("total_forwards"),
+                    F.sort_array("channels").alias("channels"))
+            .orderBy("rank"))
 
 
 def term_count(facts: DataFrame) -> DataFrame:

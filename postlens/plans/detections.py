@@ -63,8 +63,14 @@ def engagement_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visual_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole visual content report as one nested row."""
-    return rp.visual_report(DetectionWarehouse(spark, base_dir).detections)
+    """The whole visual content report as one nested row.
+
+    Its four parts read one checkpointed detection fact.
+    """
+    w = DetectionWarehouse(spark, base_dir)
+    from postlens.session import work_root
+    work_root(spark)
+    return rp.visual_report(w.detections.checkpoint())
 
 
 def channel_visual_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,7 +96,7 @@ def channel_visual_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the raw message table and of both facts."""
-    w = DetectionWarehouse(spark, base_dir)
+    w = DetectionWarehouse(spark, base_dir).materialized()
     return an.layer_row_counts(w.raw, w.facts, w.detections)
 
 

@@ -73,5 +73,10 @@ def report_for(objects: dict[str, DataFrame], as_of: dt.datetime = RUN_TIME) ->
 
 
 def quality_report(spark: SparkSession, base_dir: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:
-    """All 27 checks with their failure counts."""
-    return report_for(warehouse_objects(DetectionWarehouse(spark, base_dir)), as_of)
+    """All 27 checks with their failure counts, run over freshly published marts.
+
+    The checks read the stored tables, as they do after a build, instead of
+    recomputing the warehouse once per check.
+    """
+    from postlens.plans.runs import publish
+    return report_for(publish(DetectionWarehouse(spark, base_dir)).tables, as_of)

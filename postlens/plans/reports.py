@@ -28,7 +28,7 @@ def channel_lookup(spark: SparkSession, base_dir: str, name: str = DEFAULT_CHANN
 
 
 def _activity(report, spark, base_dir, channel, as_of, days_back):
-    w = MessageWarehouse(spark, base_dir)
+    w = MessageWarehouse(spark, base_dir).materialized()
     key = rp.require_channel_key(w.channels, channel)
     return report(w.facts, key, as_of, days_back)
 
@@ -56,6 +56,7 @@ def search_messages(spark: SparkSession, base_dir: str, query: str = "vitamin",
     """Keyword search, newest first."""
     w = MessageWarehouse(spark, base_dir)
     if channel:
+        w = w.materialized()
         rp.require_channel_key(w.channels, channel)
     return rp.search_messages(w.facts_named, query, limit, channel)
 
@@ -65,5 +66,6 @@ def search_count(spark: SparkSession, base_dir: str, query: str = "vitamin",
     """Number of posts matching a keyword search."""
     w = MessageWarehouse(spark, base_dir)
     if channel:
+        w = w.materialized()
         rp.require_channel_key(w.channels, channel)
     return rp.search_count(w.facts_named, query, channel)

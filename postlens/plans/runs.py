@@ -42,6 +42,8 @@ def publish(w: DetectionWarehouse, root: str | None = None, with_detections: boo
     """
     spark = w.spark
     root = root or new_output_dir(spark, "warehouse")
+    # The lake is parsed once; the raw table, rejects and statistics read the stored result.
+    w.__dict__["parsed"] = write_table(w.parsed, "lake_records", f"{root}/lake_records")
     raw = write_table(w.raw_full, "raw_messages", f"{root}/raw_messages")
     stg = wh.stg_messages(raw.select(*w.raw.columns)).select(*wh.STG_COLUMNS)
     stg.createOrReplaceTempView("stg_messages")

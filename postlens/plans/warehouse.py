@@ -31,6 +31,18 @@ class MessageWarehouse:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def materialized(self) -> "MessageWarehouse":
+        """Checkpoint the raw message table so that every later part starts from it.
+
+        For jobs that use the warehouse in several branches or actions: the
+        lake parse and the upsert then run once.  The checkpoint goes to the
+        shared checkpoint folder, so it survives the loss of executors.
+        """
+        from postlens.session import work_root
+        work_root(self.spark)
+        self.__dict__["raw"] = self.raw.checkpoint()
+        return self
+
     @cached_property
     def scanned(self) -> DataFrame:
         return lake_scan(self.table("lake_files"))
@@ -52,7 +64,10 @@ class MessageWarehouse:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.raw_full.select(*msg.RAW_COLUMNS)
+        """Raw message table without the audit copy, for staging and reports."""
+        current = msg.current_from_lake(self.parsed)
+        batch = msg.typed_batch(self.normalized, self.run_time)
+        return msg.upsert_messages(current, batch, keep_raw_data=False).select(*msg.RAW_COLUMNS)
 
     @cached_property
     def stg(self) -> DataFrame:

@@ -17,11 +17,16 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "postlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with the settings the jobs assume (UTC, AQE on, no UI)."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Return a session with the settings the jobs assume (UTC, AQE on, no UI).
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local runs).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")

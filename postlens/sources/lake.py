@@ -12,9 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAKE_SUFFIX = ".json"
-# A JSON text that is an array starts with '[' and ends with ']' around JSON
-# white space; the parser alone would accept trailing text after the array.
-_ARRAY_TEXT = r"\A[ \t\r\n]*\[[\s\S]*\][ \t\r\n]*\z"
+JSON_WHITE_SPACE = " \t\r\n"
+
+
+def _is_array_text(body: Column) -> Column:
+    """A JSON array text starts with '[' and ends with ']' around JSON white space.
+
+    The parser alone would accept trailing text after a complete array.
+    """
+    core = F.trim(body, F.lit(JSON_WHITE_SPACE))
+    return core.startswith("[") & core.endswith("]")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer tasks than the cluster has cores.
+
+    A lake listing held in a few large files arrives in a few tasks; parsing
+    is the costly step, so such inputs are redistributed first.  Inputs that
+    already have enough partitions are left as they are (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_lake_text(spark: SparkSession, root: str) -> DataFrame:
@@ -32,11 +52,11 @@ def lake_file_status(lake_files: DataFrame) -> DataFrame:
     A file is bad when its text is not valid JSON (truncated, empty) or its top
     level is not an array; bad files are kept here so they can be counted.
     """
-    files = lake_files.filter(F.col("file_path").endswith(LAKE_SUFFIX))
+    files = spread(lake_files.filter(F.col("file_path").endswith(LAKE_SUFFIX)))
     parsed = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
     return files.select(
         "file_path", "written_at",
-        F.when(F.col("body").rlike(_ARRAY_TEXT), parsed).alias("elements"))
+        F.when(_is_array_text(F.col("body")), parsed).alias("elements"))
 
 
 def lake_scan(lake_files: DataFrame) -> DataFrame:
