@@ -29,8 +29,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A lake listing held in a few large files arrives in a few tasks; parsing
     is the costly step, so such inputs are redistributed first.  Inputs that
-    already have enough partitions are left as they are (no extra shuffle).
+    already have enough partitions are left as they are (no extra shuffle),
+    and so are streams, whose micro-batches Spark sizes itself.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
