@@ -96,7 +96,7 @@ def lake_write(spark: SparkSession, base_dir: str, run_date: dt.date = AS_OF,
     from postlens.session import new_output_dir
     w = MessageWarehouse(spark, base_dir)
     root = lake_root or new_output_dir(spark, "lake")
-    write_lake(export_records(w, run_date), root)
+    write_lake(export_records(w, run_date), root, new_lake=lake_root is None)
     back = read_lake_records(spark, root)
     return back.select("day", "folder", "message_id", "channel_name",
                        lk.positions(back).alias("position"))

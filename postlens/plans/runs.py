@@ -116,7 +116,7 @@ def scrape_export_to_lake(spark: SparkSession, base_dir: str, run_date: dt.date
     root = lake_root
     if root is None:
         root = new_output_dir(spark, "lake")
-        write_lake_lines(existing, root)
+        write_lake_lines(existing, root, new_lake=True)
     picked = lk.latest_per_channel(w.table("channel_posts"), w.table("channel_list")).select(
         "channel_name", "message_id")
     batch = ingest.export_lines(w, run_date).join(picked, ["message_id", "channel_name"], "left_semi")

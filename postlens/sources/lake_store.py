@@ -25,23 +25,40 @@ def record_lines(records: DataFrame) -> DataFrame:
     return records.select("day", "folder", "message_id", "channel_name", line.alias("line"))
 
 
-def write_lake_lines(lines: DataFrame, root: str) -> None:
+def _write_tasks(df: DataFrame) -> int:
+    """Tasks for a partitioned lake write.
+
+    Each day and folder becomes one file, so the work grows with the number of
+    partitions rather than with bytes; an explicit count keeps adaptive
+    execution from folding a write of many small files into a few tasks.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 8 * spark.sparkContext.defaultParallelism)
+
+
+def write_lake_lines(lines: DataFrame, root: str, new_lake: bool = False) -> None:
     """Write lines (day, folder, message_id, channel_name, line) into the lake at ``root``.
 
     Each day and folder is written by one task, sorted by id, so it becomes one
     file.  Only the partitions present in ``lines`` are replaced (dynamic
-    partition overwrite); every other partition is left as it is.
+    partition overwrite); every other partition is left as it is.  For a
+    ``new_lake`` (an empty or missing folder) the files are written in place,
+    skipping the staging that protects existing partitions.
     """
-    (lines.repartition("day", "folder")
-          .sortWithinPartitions("day", "folder", "message_id", "channel_name")
-          .select(F.col("line").alias("value"), "day", "folder")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .option("encoding", "UTF-8").partitionBy("day", "folder").text(root))
+    writer = (lines.repartition(_write_tasks(lines), "day", "folder")
+              .sortWithinPartitions("day", "folder", "message_id", "channel_name")
+              .select(F.col("line").alias("value"), "day", "folder")
+              .write.option("encoding", "UTF-8").partitionBy("day", "folder"))
+    if new_lake:
+        writer.mode("append").text(root)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
 
 
-def write_lake(records: DataFrame, root: str) -> None:
+def write_lake(records: DataFrame, root: str, new_lake: bool = False) -> None:
     """Write lake records (with day and folder) into the lake at ``root``."""
-    write_lake_lines(record_lines(records), root)
+    write_lake_lines(record_lines(records), root, new_lake)
 
 
 def read_lake_lines(spark: SparkSession, root: str) -> DataFrame:
