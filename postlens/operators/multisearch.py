@@ -1,0 +1,106 @@
+"""Counting the matches of many search patterns in one pass over the texts.
+
+Every pattern has a longest literal fragment that any matching text must
+contain.  Each task builds an Aho-Corasick automaton over the fragments once,
+finds in a single scan of each text which patterns can match, confirms the
+ones with wildcards by a regular expression and emits per-pattern counts; a
+final aggregate adds the counts of all tasks.  Texts never leave their task and
+the work per text does not grow with the number of plain patterns.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.session import ship_library_code
+
+
+def like_parts(pattern: str) -> list[tuple[str, str]]:
+    """A LIKE pattern as ('lit', text), ('any', '') and ('one', '') parts ('\\' escapes)."""
+    parts: list[tuple[str, str]] = []
+    i = 0
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\" and i + 1 < len(pattern):
+            parts.append(("lit", pattern[i + 1]))
+            i += 2
+            continue
+        parts.append(("any", "") if c == "%" else ("one", "") if c == "_" else ("lit", c))
+        i += 1
+    return parts
+
+
+def like_regex(pattern: str) -> re.Pattern:
+    """The regular expression matching exactly what the LIKE pattern matches."""
+    body = "".join(re.escape(t) if kind == "lit" else ".*" if kind == "any" else "."
+                   for kind, t in like_parts(pattern))
+    return re.compile(body, re.DOTALL)
+
+
+def longest_fragment(pattern: str) -> str:
+    """The longest run of literal characters between wildcards ('' when there is none)."""
+    runs, current = [], []
+    for kind, t in like_parts(pattern):
+        if kind == "lit":
+            current.append(t)
+        else:
+            runs.append("".join(current))
+            current = []
+    runs.append("".join(current))
+    return max(runs, key=len)
+
+
+def count_matches(texts: DataFrame, specs: Sequence[tuple[int, str, str | None, str | None]]) -> DataFrame:
+    """Matches per spec over ``texts`` (columns ``lowered`` and ``channel_name``).
+
+    ``specs`` holds (spec_id, pattern, literal, channel): ``literal`` is set when
+    the pattern has no live wildcard, ``channel`` restricts the texts when set.
+    Returns (spec_id, total_count) for the specs with at least one match.
+    """
+    import ahocorasick
+
+    spec_list = list(specs)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = ahocorasick.Automaton()
+        by_fragment: dict[str, list[int]] = {}
+        universal: list[int] = []
+        regexes: dict[int, re.Pattern] = {}
+        for idx, (_, pattern, literal, _) in enumerate(spec_list):
+            fragment = literal if literal is not None else longest_fragment(pattern)
+            if literal is None:
+                regexes[idx] = like_regex(pattern)
+            if fragment:
+                by_fragment.setdefault(fragment, []).append(idx)
+            else:
+                universal.append(idx)
+        for fragment in by_fragment:
+            automaton.add_word(fragment, fragment)
+        if by_fragment:
+            automaton.make_automaton()
+        counts = [0] * len(spec_list)
+        for batch in batches:
+            for text, channel in zip(batch["lowered"].tolist(), batch["channel_name"].tolist()):
+                if text is None:
+                    continue
+                found = {frag for _, frag in automaton.iter(text)} if by_fragment else set()
+                candidates = [i for frag in found for i in by_fragment[frag]] + universal
+                for i in candidates:
+                    spec_channel = spec_list[i][3]
+                    if spec_channel is not None and spec_channel != channel:
+                        continue
+                    if i in regexes and not regexes[i].fullmatch(text):
+                        continue
+                    counts[i] += 1
+        hits = [(spec_list[i][0], n) for i, n in enumerate(counts) if n]
+        if hits:
+            yield pd.DataFrame(hits, columns=["spec_id", "total_count"])
+
+    ship_library_code()
+    partial = texts.select("lowered", "channel_name").mapInPandas(run, "spec_id bigint, total_count bigint")
+    return partial.groupBy("spec_id").agg(F.sum("total_count").alias("total_count"))

@@ -1,0 +1,39 @@
+"""One-pass multi-pattern counting agrees with Spark's LIKE on every pattern."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from postlens.functions.search import matches_query, spec_columns
+from postlens.operators.multisearch import count_matches, longest_fragment
+
+QUERIES = ["vitamin", "a_c", "50%", "100\\%", "a\\b", "x\\\\y", "abc\\", "\\_x", "%", "_", "__", "a%c", "é", "ቅናሽ",
+           "new\nline", "  "]
+TEXTS = ["Vitamin C", "ABC", "50% off", "100% ok", "ab", "x\\y", "abc%", "_x", "", "a c", "ÉTÉ", "ቅናሽ ዋጋ",
+         "new\nline", "two  spaces", "a\nc"]
+
+
+def test_longest_fragment():
+    assert longest_fragment("%ab_cde%") == "cde"
+    assert longest_fragment("%\\%x%") == "%x"
+    assert longest_fragment("%_%") == ""
+
+
+def test_counts_equal_spark_like(spark):
+    texts = spark.createDataFrame([(t, "c" if i % 2 else "d") for i, t in enumerate(TEXTS)],
+                                  "message_text string, channel_name string")
+    specs = spark.createDataFrame([(i, q, ch) for i, q in enumerate(QUERIES) for ch in (None, "c")],
+                                  "qid int, query string, channel string")
+    expected = {}
+    for r in (texts.crossJoin(specs)
+              .filter(matches_query(F.col("message_text"), F.col("query"))
+                      & (F.col("channel").isNull() | (F.col("channel") == F.col("channel_name"))))
+              .groupBy("qid", "channel").count().collect()):
+        expected[(r.qid, r.channel)] = r["count"]
+    rows = [(r.qid * 2 + (1 if r.channel else 0), r.pattern, r.literal, r.channel)
+            for r in specs.select("qid", *spec_columns(F.col("query")), "channel").collect()]
+    lowered = texts.select(F.lower("message_text").alias("lowered"), "channel_name")
+    got = {}
+    for r in count_matches(lowered, rows).collect():
+        got[(r.spec_id // 2, "c" if r.spec_id % 2 else None)] = r.total_count
+    assert got == expected
