@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,9 +25,9 @@ def approx_term_count(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_terms(facts: DataFrame, k: int = 10, capacity: int = SKETCH_CAPACITY) -> DataFrame:
     """The ``k`` most mentioned terms with estimated mention counts.
 
-    Facts are hash-partitioned by message id, so every copy of an id is in
-    one task and (term, message) pairs are deduplicated there without a
-    further shuffle.  Each task keeps only its ``capacity`` most frequent
+    Facts are hash-partitioned by message id and sorted within each task, so
+    every copy of an id is in one task, next to each other, and (term, message)
+    pairs are deduplicated there without a further shuffle.  Each task keeps only its ``capacity`` most frequent
     terms; a term missing from a task's list occurs there at most
     N_task / (capacity + 1) times, so every merged estimate is low by at most
     N / (capacity + 1), N being the number of distinct (term, message) pairs.
@@ -34,20 +35,25 @@ def approx_top_terms(facts: DataFrame, k: int = 10, capacity: int = SKETCH_CAPAC
     keep = int(capacity)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = []
+        # Rows arrive sorted by message id, so the terms of one message are
+        # deduplicated as it streams by; memory holds the task's term counts only.
+        counts: Counter = Counter()
+        current, seen = None, set()
         for batch in batches:
-            exploded = batch.explode("terms").dropna(subset=["terms"])
-            pairs.append(exploded[["terms", "message_id"]])
-        if not pairs:
-            return
-        allp = pd.concat(pairs, ignore_index=True).drop_duplicates()
-        counts = allp["terms"].value_counts()
-        top = counts.head(keep)
-        yield pd.DataFrame({"term": top.index.astype(str), "n": top.values.astype("int64")})
+            for mid, terms in zip(batch["message_id"].tolist(), batch["terms"].tolist()):
+                if mid != current:
+                    counts.update(seen)
+                    current, seen = mid, set()
+                if terms is not None:
+                    seen.update(terms)
+        counts.update(seen)
+        top = counts.most_common(keep)
+        if top:
+            yield pd.DataFrame(top, columns=["term", "n"])
 
     terms = (facts.filter(has_text(F.col("message_text")))
                   .select("message_id", qualifying_terms(F.col("message_text")).alias("terms"))
-                  .repartition("message_id"))
+                  .repartition("message_id").sortWithinPartitions("message_id"))
     ship_library_code()
     sketches = terms.mapInPandas(summarize, "term string, n bigint")
     merged = sketches.groupBy("term").agg(F.sum("n").alias("est_mentions"))

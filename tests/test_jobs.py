@@ -192,3 +192,23 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     base = sorted(map(tuple, rp.top_terms(facts, limit=50).collect()))
     spread = sorted(map(tuple, rp.top_terms(facts.repartition(7, "channel_name"), limit=50).collect()))
     assert base == spread
+
+
+def test_lake_scan_equals_a_strict_json_parse(spark, data_root):
+    import json
+    for folder in ("sf0.001", "odd"):
+        base = os.path.join(data_root, folder)
+        expected = Counter()
+        for r in spark.read.parquet(f"{base}/lake_files.parquet").collect():
+            if not r.file_path.endswith(".json"):
+                continue
+            try:
+                value = json.loads(r.body)
+            except ValueError:
+                continue
+            if isinstance(value, list):
+                for i, element in enumerate(value):
+                    expected[(r.file_path, i, json.dumps(element, sort_keys=True))] += 1
+        got = Counter((r.file_path, r.position, json.dumps(json.loads(r.record), sort_keys=True))
+                      for r in ingest.lake_scan(spark, base).collect())
+        assert got == expected
