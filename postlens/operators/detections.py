@@ -89,3 +89,13 @@ def summary_as_text(summary: DataFrame) -> DataFrame:
         F.col("message_id").cast("string").alias("message_id"), "channel_name", "image_path",
         "detected_class", F.col("confidence_score").cast("string").alias("confidence_score"),
         "image_category", F.col("num_detections").cast("string").alias("num_detections"))
+
+
+def load_counts(cleaned: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows read, dropped (no usable id or channel) and loaded into the raw table."""
+    read = cleaned.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.col("keep")).alias("rows_dropped"))
+    table = loaded.agg(F.count(F.lit(1)).alias("rows_loaded"))
+    both = read.select(F.struct("*").alias("r")).unionByName(table.select(F.struct("*").alias("t")),
+                                                              allowMissingColumns=True)
+    folded = both.agg(F.max("r").alias("r"), F.max("t").alias("t"))
+    return folded.select("r.rows_read", "r.rows_dropped", "t.rows_loaded")

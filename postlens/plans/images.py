@@ -13,7 +13,7 @@ from postlens.plans.detections import DetectionWarehouse
 from postlens.session import new_output_dir
 from postlens.sources.detection_csv import read_detection_csv, write_detection_csv
 from postlens.sources.images import image_scan as scan_images
-from postlens.sources.store import write_table
+from postlens.sources.store import save_report, write_table
 
 
 def _images(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,8 +79,15 @@ def detections_csv_write(spark: SparkSession, base_dir: str, path: str | None =
 
 
 def detections_csv_read(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned and typed detection CSV rows; rows without usable keys dropped."""
-    return dt_ops.detections_csv_read(DetectionWarehouse(spark, base_dir).table("detection_csv")).drop("score_text")
+    """Cleaned and typed detection CSV rows; rows without usable keys dropped.
+
+    The numbers of rows read and dropped are saved as a JSON report.
+    """
+    w = DetectionWarehouse(spark, base_dir)
+    counts = w.detection_rows.agg(F.count(F.lit(1)).alias("rows_read"),
+                                  F.count_if(~F.col("keep")).alias("rows_dropped"))
+    save_report(counts, "detection_read_counts", w.run_time)
+    return dt_ops.detections_csv_read(w.table("detection_csv")).drop("score_text")
 
 
 def detections_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,8 +96,14 @@ def detections_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detection_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load detection CSV rows into a newly written raw detection table."""
-    return write_table(DetectionWarehouse(spark, base_dir).raw_detections, "raw_detections")
+    """Load detection CSV rows into a newly written raw detection table.
+
+    The rows read, dropped and loaded are saved beside it as a JSON report.
+    """
+    w = DetectionWarehouse(spark, base_dir)
+    loaded = write_table(w.raw_detections, "raw_detections")
+    save_report(dt_ops.load_counts(w.detection_rows, loaded), "detection_load_counts", w.run_time)
+    return loaded
 
 
 def enrichment_detections(w: DetectionWarehouse) -> DataFrame:
@@ -126,10 +139,26 @@ def enrichment_detections(w: DetectionWarehouse) -> DataFrame:
 
 
 def image_enrichment_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert fresh image summaries into the raw detections and rebuild the detection fact."""
-    w = DetectionWarehouse(spark, base_dir)
+    """Upsert fresh image summaries into the raw detections and rebuild the detection fact.
+
+    The fact is written in full and its declared checks (mandatory keys and
+    relationships to the message fact and both dimensions) are saved as a report.
+    """
+    from postlens.operators import quality as q
+    from postlens.plans.quality import NOT_NULL, RELATIONSHIPS
+    w = DetectionWarehouse(spark, base_dir).materialized()
     raw = write_table(enrichment_detections(w), "raw_detections")
-    return wh.fct_image_detections(raw, w.facts)
+    fact = write_table(wh.fct_image_detections(raw, w.facts), "fct_image_detections")
+    objects = {"fct_image_detections": fact, "fct_messages": w.facts, "dim_channels": w.channels,
+               "dim_dates": w.dates}
+    nulls = q.check_not_null(objects, [p for p in NOT_NULL if p[0] == "fct_image_detections"])
+    orphans = q.check_relationships(objects, [r for r in RELATIONSHIPS if r[0] == "fct_image_detections"])
+    checks = (nulls.select(F.lit("not_null").alias("check_type"), "object_name", "column_name", "failures")
+              .unionByName(orphans.groupBy("object_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+                           .select(F.lit("relationships").alias("check_type"), "object_name", "column_name",
+                                   "failures")))
+    save_report(checks, "detection_checks", w.run_time)
+    return fact
 
 
 def image_detection_run(spark: SparkSession, base_dir: str) -> DataFrame:

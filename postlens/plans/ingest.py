@@ -74,10 +74,13 @@ def media_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, base_dir: str,
                  since: dt.datetime = SCRAPE_BATCH_SINCE) -> DataFrame:
-    """Posts handled, new and with images per channel for the scrape batch."""
-    w = MessageWarehouse(spark, base_dir)
+    """Posts handled, new and with images per channel for the scrape batch, saved as JSON."""
+    from postlens.sources.store import save_report
+    w = MessageWarehouse(spark, base_dir).materialized()
     existing = w.parsed.filter(F.col("reason").isNull())
-    return lk.ingest_stats(w.table("channel_posts"), existing, since)
+    stats = lk.ingest_stats(w.table("channel_posts"), existing, since)
+    save_report(stats, "ingest_stats", w.run_time)
+    return stats
 
 
 def export_records(w: MessageWarehouse, run_date: dt.date) -> DataFrame:

@@ -76,7 +76,12 @@ def quality_report(spark: SparkSession, base_dir: str, as_of: dt.datetime = RUN_
     """All 27 checks with their failure counts, run over freshly published marts.
 
     The checks read the stored tables, as they do after a build, instead of
-    recomputing the warehouse once per check.
+    recomputing the warehouse once per check.  The report is saved with the
+    run time; ``operators.quality.enforce`` fails a build on it.
     """
     from postlens.plans.runs import publish
-    return report_for(publish(DetectionWarehouse(spark, base_dir)).tables, as_of)
+    from postlens.sources.store import save_report, write_table
+    w = DetectionWarehouse(spark, base_dir)
+    report = write_table(report_for(publish(w).tables, as_of), "quality_report")
+    save_report(report, "quality_report_json", w.run_time)
+    return report

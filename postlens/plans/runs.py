@@ -23,7 +23,7 @@ from postlens.plans.detections import DetectionWarehouse
 from postlens.plans.quality import report_for
 from postlens.session import new_output_dir
 from postlens.sources.lake_store import write_lake_lines
-from postlens.sources.store import write_table
+from postlens.sources.store import save_report, write_table
 
 MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
 
@@ -75,9 +75,7 @@ def publish_marts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _save_json(spark: SparkSession, df: DataFrame, kind: str, run_time: dt.datetime) -> str:
     """Save a small report as JSON with the run time under the work folder."""
-    path = new_output_dir(spark, kind)
-    df.withColumn("run_time", F.lit(run_time.isoformat())).coalesce(1).write.json(path)
-    return path
+    return save_report(df, kind, run_time)
 
 
 def daily_message_build(spark: SparkSession, base_dir: str, fail_on_checks: bool = False) -> DataFrame:

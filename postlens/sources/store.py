@@ -18,3 +18,15 @@ def write_table(df: DataFrame, kind: str, path: str | None = None) -> DataFrame:
     target = path or new_output_dir(spark, kind)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def save_report(df: DataFrame, kind: str, run_time) -> str:
+    """Save a small report as one JSON document per row, stamped with the run time.
+
+    Returns the new location under the work folder.
+    """
+    from pyspark.sql import functions as F
+    spark = df.sparkSession
+    target = new_output_dir(spark, kind)
+    df.withColumn("run_time", F.lit(run_time.isoformat())).coalesce(1).write.json(target)
+    return target
