@@ -21,7 +21,7 @@ def read_image_files(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "path string, modification_time timestamp, length bigint, content binary")
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", "modification_time", "length", "content"))
+            .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
 def file_extension(path: Column) -> Column:

@@ -212,3 +212,27 @@ def test_lake_scan_equals_a_strict_json_parse(spark, data_root):
         got = Counter((r.file_path, r.position, json.dumps(json.loads(r.record), sort_keys=True))
                       for r in ingest.lake_scan(spark, base).collect())
         assert got == expected
+
+
+def test_file_readers_list_real_folders(spark, scratch):
+    import json
+    from postlens.sources.images import image_scan, read_image_files
+    from postlens.sources.lake import lake_scan, read_lake_text
+    day = os.path.join(scratch, "lake", "scrape_1", "2024-01-01")
+    os.makedirs(day)
+    with open(os.path.join(day, "Shop.json"), "w", encoding="utf-8") as fh:
+        json.dump([{"message_id": 1, "channel_name": "Shop", "message_text": "ቅናሽ"}], fh, ensure_ascii=False)
+    # Made up for the test: a truncated lake file.
+    with open(os.path.join(day, "Other.json"), "w", encoding="utf-8") as fh:
+        fh.write('[{"message_id": 2')
+    files = read_lake_text(spark, os.path.join(scratch, "lake"))
+    scanned = sorted((os.path.basename(r.file_path), r.position, r.record) for r in lake_scan(files).collect())
+    assert scanned == [("Shop.json", 0, '{"channel_name":"Shop","message_id":1,"message_text":"ቅናሽ"}')]
+    folder = os.path.join(scratch, "images", "data", "raw", "images", "Shop")
+    os.makedirs(folder)
+    for name, data in (("1.jpg", b"\xff\xd8\xff\xe0"), ("2.PNG", b"\x89PNG\r\n\x1a\n"), ("notes.txt", b"x")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    listed = image_scan(read_image_files(spark, os.path.join(scratch, "images")))
+    assert sorted(os.path.basename(r.path) for r in listed.collect()) == ["1.jpg", "2.PNG"]
+    assert read_image_files(spark, os.path.join(scratch, "missing")).count() == 0
