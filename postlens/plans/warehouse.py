@@ -28,6 +28,10 @@ class MessageWarehouse:
     base_dir: str
     run_time: dt.datetime = RUN_TIME
 
+    def __post_init__(self) -> None:
+        from postlens.session import ensure_utc
+        ensure_utc(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 

@@ -87,3 +87,9 @@ def ship_library_code() -> None:
     import postlens
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(postlens)
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Run the session in UTC: post times, calendar days and ISO texts are defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
