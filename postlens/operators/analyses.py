@@ -21,11 +21,21 @@ def channel_month_views(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def monthly_volume(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fact rows per year, month and channel in calendar order."""
+    """Fact rows per year, month and channel in calendar order.
+
+    Rows are numbered within each month in parallel, and each month adds the
+    rows of the months before it; the per-month offsets come from a table with
+    one row per calendar month, which the calendar bounds.
+    """
     counts = (_with_calendar(facts, dates).groupBy("year", "month", "channel_name")
               .agg(F.count(F.lit(1)).alias("message_count")))
-    return (_ranked(counts, [F.col("year"), F.col("month"), F.col("channel_name")])
-            .select("rank", "year", "month", "channel_name", "message_count").orderBy("rank"))
+    within = F.row_number().over(Window.partitionBy("year", "month").orderBy("channel_name"))
+    months = counts.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = months.select("year", "month", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    ranked = counts.withColumn("within", within).join(F.broadcast(offsets), ["year", "month"])
+    return (ranked.select((F.col("before") + F.col("within")).cast("int").alias("rank"), "year", "month",
+                          "channel_name", "message_count").orderBy("rank"))
 
 
 def channel_engagement(facts: DataFrame) -> DataFrame:
