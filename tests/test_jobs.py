@@ -236,3 +236,14 @@ def test_file_readers_list_real_folders(spark, scratch):
     listed = image_scan(read_image_files(spark, os.path.join(scratch, "images")))
     assert sorted(os.path.basename(r.path) for r in listed.collect()) == ["1.jpg", "2.PNG"]
     assert read_image_files(spark, os.path.join(scratch, "missing")).count() == 0
+
+
+def test_end_to_end_run_reports_every_check(spark, small):
+    from postlens.plans import quality, runs
+    report = {(r.check_type, r.object_name, r.column_name): r.failures
+              for r in runs.end_to_end_daily_run(spark, small).collect()}
+    assert len(report) == 27
+    standalone = {(r.check_type, r.object_name, r.column_name): r.failures
+                  for r in quality.quality_report(spark, small).collect()}
+    message_side = [k for k in standalone if k[1] != "fct_image_detections"]
+    assert {k: report[k] for k in message_side} == {k: standalone[k] for k in message_side}
