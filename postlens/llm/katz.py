@@ -24,7 +24,7 @@ from postlens.llm.classifying import fold
 from postlens.llm.textbytes import LOWER, Hashed, Powers, flat, mix, pieces, words
 from postlens.session import new_output_dir
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 BUCKET_ENTRIES = 1 << 18
 #: Good-Turing discounts apply to counts up to this one.
 DISCOUNTED = 5
@@ -75,9 +75,32 @@ def _classes(counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array in little space: first bytes of all values, then their second bytes and so on, compressed.
+
+    Most counts are small and numbers of one bucket share their high bytes, so little more than the low bytes remains.
+    """
+    values = np.ascontiguousarray(values)
+    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+    return len(values).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+
+
+def _sizes(column) -> list[int]:
+    """How many values each packed array of a column has."""
+    return [int.from_bytes(x.as_py()[:8], "little") for x in column]
+
+
+def _unpacked(code: bytes, dtype) -> np.ndarray:
+    count, width = int.from_bytes(code[:8], "little"), np.dtype(dtype).itemsize
+    if not count:
+        return np.zeros(0, dtype=dtype)
+    planes = np.frombuffer(pa.decompress(code[8:], count * width, "zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(dtype).reshape(count)
+
+
 def _array(column, dtype) -> np.ndarray:
-    """A binary column of arrays as one array."""
-    return np.concatenate([np.frombuffer(x.as_py(), dtype=dtype) for x in column] or [np.zeros(0, dtype=dtype)])
+    """A column of packed arrays as one array."""
+    return np.concatenate([_unpacked(x.as_py(), dtype) for x in column] or [np.zeros(0, dtype=dtype)])
 
 
 def _batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
@@ -104,8 +127,8 @@ def cut_chunks(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
                 learnt = np.repeat(~held, np.diff(ends, prepend=0))
                 counts = np.bincount(tokens[learnt], minlength=len(own))
                 yield _batch({"chunk": [number], "doc_ids": [part["doc_id"].to_pylist()], "held": [held.tolist()], "ends": [ends],
-                              "words": [own.tobytes()], "counts": [counts.astype(np.int32).tobytes()],
-                              "tokens": [tokens.astype(np.int32).tobytes()], "n_words": [len(own)], "n_tokens": [len(tokens)]}, schema)
+                              "words": [_packed(own)], "counts": [_packed(counts.astype(np.int32))],
+                              "tokens": [_packed(tokens.astype(np.int32))], "n_words": [len(own)], "n_tokens": [len(tokens)]}, schema)
                 number += 1
 
     held = F.coalesce(fold(F.col("doc_id"), folds) == held_out, F.lit(False)).alias("held")
@@ -128,9 +151,9 @@ def count_words(chunks: DataFrame, buckets: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                own, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int32)
+                own, counts = _unpacked(row["words"], np.uint64), _unpacked(row["counts"], np.int32)
                 at = [0, *np.searchsorted(own, edges), len(own)]
-                parts = [(b, row["chunk"], own[i:j].tobytes(), counts[i:j].tobytes()) for b, (i, j) in enumerate(zip(at, at[1:])) if j > i]
+                parts = [(b, row["chunk"], _packed(own[i:j]), _packed(counts[i:j])) for b, (i, j) in enumerate(zip(at, at[1:])) if j > i]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                                                  ["bucket", "chunk", "words", "counts"])
 
@@ -139,11 +162,11 @@ def count_words(chunks: DataFrame, buckets: int) -> DataFrame:
         own, which = np.unique(_array(table["words"], np.uint64), return_inverse=True)
         total = np.bincount(which, weights=_array(table["counts"], np.int32)).astype(np.int64)
         numbers = np.uint64(((1 << 64) // buckets) * bucket) + np.arange(len(own), dtype=np.uint64)
-        ends = np.cumsum([len(x.as_py()) // 8 for x in table["words"]])
+        ends = np.cumsum(_sizes(table["words"]))
         chunks_ = [*table["chunk"].to_pylist(), -1]
         parts = [which[i:j] for i, j in zip([0, *ends], ends)]
-        counts = [total[p].tobytes() for p in parts] + [np.append(_classes(total), total.sum()).astype(np.int64).tobytes()]
-        more = [numbers[p].tobytes() for p in parts] + [b""]
+        counts = [_packed(total[p]) for p in parts] + [np.append(_classes(total), total.sum()).astype(np.int64).tobytes()]
+        more = [_packed(numbers[p]) for p in parts] + [b""]
         return pa.Table.from_batches([_batch({"chunk": chunks_, "kind": [_WORDS] * len(chunks_), "bucket": [bucket] * len(chunks_),
                                               "counts": counts, "more": more}, _ANSWER)])
 
@@ -159,7 +182,7 @@ class Chunk:
         answers = answers.take(order)
         self.row, self.seen = row, _array(answers["counts"], np.int64)
         numbers = _array(answers["more"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32).astype(np.int64)
+        self.tokens = _unpacked(row["tokens"], np.int32).astype(np.int64)
         self.ends = np.array(row["ends"], dtype=np.int64)
         self.starts = np.concatenate([[0], self.ends[:-1]])
         self.learnt = np.repeat(~np.array(row["held"], dtype=bool), self.ends - self.starts)
@@ -194,8 +217,8 @@ class Chunk:
         for bucket in np.unique(self.head_bucket):
             a, b = np.searchsorted(self.head_bucket, [bucket, bucket + 1])
             i, j = np.searchsorted(self.bucket, [bucket, bucket + 1])
-            yield (int(bucket), self.row["chunk"], self.numbers[self.head[a:b]].tobytes(), self.sizes[a:b].astype(np.int32).tobytes(),
-                   self.numbers[word[i:j]].tobytes(), self.seen[word[i:j]].tobytes(), here[i:j].tobytes())
+            yield (int(bucket), self.row["chunk"], _packed(self.numbers[self.head[a:b]]), _packed(self.sizes[a:b].astype(np.int32)),
+                   _packed(self.numbers[word[i:j]]), _packed(self.seen[word[i:j]]), _packed(here[i:j]))
 
     def scores(self, answers: pa.Table, factors: np.ndarray) -> np.ndarray:
         """log10 probability of each text."""
@@ -229,10 +252,10 @@ def count_pairs(requests: DataFrame, singles: Singles) -> DataFrame:
         for r in range(1, DISCOUNTED + 1):
             sums[:, r - 1] = np.bincount(of[total == r], minlength=len(own))
         sums[:, -1] = np.bincount(of, weights=np.where(total > 0, singles.probability(seen[first]), 0), minlength=len(own))
-        ask, got = [np.cumsum([len(x.as_py()) // 8 for x in table[c]]) for c in ("heads", "words")]
+        ask, got = [np.cumsum(_sizes(table[c])) for c in ("heads", "words")]
         chunks = [*table["chunk"].to_pylist(), -1]
-        counts = [total[pair[i:j]].astype(np.int32).tobytes() for i, j in zip([0, *got], got)] + [_classes(total).astype(np.int64).tobytes()]
-        more = [sums[which[i:j]].tobytes() for i, j in zip([0, *ask], ask)] + [b""]
+        counts = [_packed(total[pair[i:j]].astype(np.int32)) for i, j in zip([0, *got], got)] + [_classes(total).astype(np.int64).tobytes()]
+        more = [_packed(sums[which[i:j]].ravel()) for i, j in zip([0, *ask], ask)] + [b""]
         return pa.Table.from_batches([_batch({"chunk": chunks, "kind": [_PAIRS] * len(chunks), "bucket": [table["bucket"][0].as_py()] * len(chunks),
                                               "counts": counts, "more": more}, _ANSWER)])
 
