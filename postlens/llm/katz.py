@@ -161,7 +161,8 @@ def count_words(chunks: DataFrame, buckets: int) -> DataFrame:
         bucket = table["bucket"][0].as_py()
         own, which = np.unique(_array(table["words"], np.uint64), return_inverse=True)
         total = np.bincount(which, weights=_array(table["counts"], np.int32)).astype(np.int64)
-        numbers = np.uint64(((1 << 64) // buckets) * bucket) + np.arange(len(own), dtype=np.uint64)
+        # the bucket in the highest bits and zeros between, which pack well
+        numbers = np.uint64(bucket << min(63, 64 - (buckets - 1).bit_length())) + np.arange(len(own), dtype=np.uint64)
         ends = np.cumsum(_sizes(table["words"]))
         chunks_ = [*table["chunk"].to_pylist(), -1]
         parts = [which[i:j] for i, j in zip([0, *ends], ends)]
