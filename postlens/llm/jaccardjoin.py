@@ -157,9 +157,15 @@ def similar_links(docs: DataFrame, sets: DataFrame, percent: int, width: int) ->
     # many signatures bring the same sets together; one of each such group is enough
     groups = (members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("who"))
               .groupBy("n", "who").agg(F.min("signature").alias("group")))
+    within = members.join(groups, F.col("signature") == F.col("group")).select("group", "set", "n")
+    # a group whose members all meet in one larger group has nothing to add
+    largest = within.groupBy("set").agg(F.max(F.struct("n", "group")).alias("largest")).withColumnRenamed("set", "_set")
+    needed = (within.join(largest, F.col("set") == F.col("_set")).groupBy("group")
+              .agg(F.min("largest.group").alias("a"), F.max("largest.group").alias("b"))
+              .filter("a != b or a = group").select(F.col("group").alias("_group")))
     blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
     own = F.pmod(F.xxhash64("set", F.lit(1)), F.col("blocks")).cast("int")
-    dealt = (members.join(groups, F.col("signature") == F.col("group")).select("group", "set", blocks.alias("blocks"))
+    dealt = (within.join(needed, F.col("group") == F.col("_group")).select("group", "set", blocks.alias("blocks"))
              .withColumn("own", own)
              .select("set", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("set", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
