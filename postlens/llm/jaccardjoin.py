@@ -145,52 +145,75 @@ class SignatureTree:
         return self.links
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = new_output_dir(df.sparkSession, "shingles")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _short(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to tell the shingles of two texts apart."""
+    return (hashes >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long(code: bytes) -> np.ndarray:
+    out = np.zeros((len(code) // 6, 8), dtype=np.uint8)
+    out[:, :6] = np.frombuffer(code, dtype=np.uint8).reshape(-1, 6)
+    return np.unique(out.view(np.uint64).ravel())
+
+
+def compared(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the similar sets within each group of ``members``, which has ``group`` and ``set``."""
+    sizes = (members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+             .withColumnRenamed("group", "_group"))
+    own = F.pmod(F.xxhash64("set", F.lit(1)), F.col("blocks")).cast("int")
+    tasks = (members.join(sizes, F.col("group") == F.col("_group")).withColumn("own", own)
+             .select("set", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select(F.col("set").alias("_set"), F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, found in _groups(batches):
+            if links := SignatureTree(found, percent).join():
+                yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in side], pa.int64()) for side in zip(*links)], ["a", "b"])
+
+    return (shingles.join(tasks, F.col("set") == F.col("_set")).select("task", "set", "shingles")
+            .repartition("task").sortWithinPartitions("task", "set").mapInArrow(compare, "a long, b long"))
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
     """Links between different sets, enough to connect all that similarity connects, as ``(a, b)`` of set keys."""
-    spark = docs.sparkSession
     given = sets.select("set", F.explode("signatures").alias("signature"))
     shared = (given.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("b"))
               .filter("a != b").select(F.col("signature").alias("_s")))
-    path = new_output_dir(spark, "shingles")
-    given.join(shared, F.col("signature") == F.col("_s")).select("signature", "set").distinct().write.parquet(path)
-    members = spark.read.parquet(path)
+    met = _stored(given.join(shared, F.col("signature") == F.col("_s")).select("signature", "set").distinct())
     # many signatures bring the same sets together; one of each such group is enough
-    groups = (members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("who"))
+    groups = (met.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("who"))
               .groupBy("n", "who").agg(F.min("signature").alias("group")))
-    within = members.join(groups, F.col("signature") == F.col("group")).select("group", "set", "n")
-    # a group whose members all meet in one larger group has nothing to add
-    largest = within.groupBy("set").agg(F.max(F.struct("n", "group")).alias("largest")).withColumnRenamed("set", "_set")
-    needed = (within.join(largest, F.col("set") == F.col("_set")).groupBy("group")
-              .agg(F.min("largest.group").alias("a"), F.max("largest.group").alias("b"))
-              .filter("a != b or a = group").select(F.col("group").alias("_group")))
-    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set", F.lit(1)), F.col("blocks")).cast("int")
-    dealt = (within.join(needed, F.col("group") == F.col("_group")).select("group", "set", blocks.alias("blocks"))
-             .withColumn("own", own)
-             .select("set", "group", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("set", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-             .groupBy("set").agg(F.collect_set("task").alias("tasks")))
+    members = _stored(met.join(groups, F.col("signature") == F.col("group")).select("group", "set", "n"))
+
     first = sets.groupBy("set").agg(F.min(F.struct("doc_id", "_text")).alias("at"))
-    wanted = dealt.join(first, "set").select("set", "tasks", F.col("at.doc_id").alias("_id"), F.col("at._text").alias("_t"))
-    texts = (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_t")))
-             .select("set", "tasks", "text"))
+    wanted = (members.select("set").distinct().join(first, "set")
+              .select("set", F.col("at.doc_id").alias("_id"), F.col("at._text").alias("_t")))
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_t"))).select("set", "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
             for part in pieces(batch, "text"):
-                found = [s.tobytes() for s in shingle_sets(part["text"], powers, width)]
-                yield pa.RecordBatch.from_arrays([part["set"], part["tasks"], pa.array(found, pa.binary())], ["set", "tasks", "shingles"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, found in _groups(batches):
-            tree = SignatureTree(found, percent)
-            if links := tree.join():
-                yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in side], pa.int64()) for side in zip(*links)], ["a", "b"])
-
-    return (texts.mapInArrow(read, "set long, tasks array<long>, shingles binary")
-            .select(F.explode("tasks").alias("task"), "set", "shingles")
-            .repartition("task").sortWithinPartitions("task", "set").mapInArrow(compare, "a long, b long"))
+                found = [_short(s) for s in shingle_sets(part["text"], powers, width)]
+                yield pa.RecordBatch.from_arrays([part["set"], pa.array(found, pa.binary())], ["set", "shingles"])
+
+    shingles = _stored(texts.mapInArrow(read, "set long, shingles binary"))
+    # each set is first compared within its largest group, which connects most copies
+    largest = members.groupBy("set").agg(F.max(F.struct("n", "group")).alias("largest")).select("set", F.col("largest.group").alias("group"))
+    links = _stored(compared(largest, shingles, percent))
+    labels = connected_components(links).withColumnRenamed("v", "_v")
+    # then only the groups that are not connected throughout have anything to add
+    label = F.coalesce("label", "set")
+    apart = (members.join(labels, F.col("set") == F.col("_v"), "left").groupBy("group").agg(F.min(label).alias("a"), F.max(label).alias("b"))
+             .filter("a != b").select(F.col("group").alias("_apart")))
+    rest = members.join(apart, F.col("group") == F.col("_apart")).select("group", "set")
+    return links.unionByName(compared(rest, shingles, percent))
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -202,7 +225,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
                 if len(found) > 1:
                     yield list(found), list(found.values())
                 task, found = row, {}
-            found[key] = np.frombuffer(shingles.as_py(), dtype=np.uint64)
+            found[key] = _long(shingles.as_py())
     if len(found) > 1:
         yield list(found), list(found.values())
 
