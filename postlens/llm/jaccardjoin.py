@@ -204,16 +204,17 @@ def similar_links(docs: DataFrame, sets: DataFrame, percent: int, width: int) ->
                 yield pa.RecordBatch.from_arrays([part["set"], pa.array(found, pa.binary())], ["set", "shingles"])
 
     shingles = _stored(texts.mapInArrow(read, "set long, shingles binary"))
-    # each set is first compared within its largest group, which connects most copies
-    largest = members.groupBy("set").agg(F.max(F.struct("n", "group")).alias("largest")).select("set", F.col("largest.group").alias("group"))
-    links = _stored(compared(largest, shingles, percent))
-    labels = connected_components(links).withColumnRenamed("v", "_v")
-    # then only the groups that are not connected throughout have anything to add
-    label = F.coalesce("label", "set")
-    apart = (members.join(labels, F.col("set") == F.col("_v"), "left").groupBy("group").agg(F.min(label).alias("a"), F.max(label).alias("b"))
-             .filter("a != b").select(F.col("group").alias("_apart")))
-    rest = members.join(apart, F.col("group") == F.col("_apart")).select("group", "set")
-    return links.unionByName(compared(rest, shingles, percent))
+    # Sets that hang together by any signatures are mostly one family of copies.  Comparing the family at once moves each
+    # set once for each block of it, comparing group by group once for each group; each family goes the shorter way.
+    hubs = members.groupBy("group").agg(F.min("set").alias("a")).withColumnRenamed("group", "_group")
+    families = connected_components(members.join(hubs, F.col("group") == F.col("_group")).select("a", F.col("set").alias("b")))
+    labelled = members.join(families, F.col("set") == F.col("v")).select("group", "set", "label")
+    size = F.count_distinct("set")
+    shorter = (labelled.groupBy("label").agg((size * F.ceil(size / BLOCK_SETS) <= F.count(F.lit(1))).alias("at_once"))
+               .withColumnRenamed("label", "_label"))
+    dealt = (labelled.join(shorter, F.col("label") == F.col("_label"))
+             .select(F.when(F.col("at_once"), F.col("label")).otherwise(F.col("group")).alias("group"), "set").distinct())
+    return compared(dealt, shingles, percent)
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
