@@ -269,4 +269,5 @@ def one_per_group(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE)
     Of rows that share that ``doc_id`` one stays.
     """
     first = near_copies(docs, percent, width).select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+    return (docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"))
+            .join(first, F.col("_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["_id"]).select("doc.*"))

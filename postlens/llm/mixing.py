@@ -99,6 +99,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``doc_id`` must be unique here, as it brings the copies back to their texts.
     """
     copies = mix_sources(docs, **options).select(F.col("doc_id").alias("_id"), "copies").filter("copies > 0")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("_id", "copies", "_copy"))
+    return (docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("_id")))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
