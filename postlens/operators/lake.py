@@ -40,9 +40,9 @@ def latest_per_channel(posts: DataFrame, channel_list: DataFrame) -> DataFrame:
     """Newest posts (by id) of each active listed channel, up to its post limit.
 
     The limit is filtered twice: first against the largest limit of all
-    channels, a constant, which lets Spark cut every group map-side before the
-    shuffle (so a channel with most of the posts is never moved whole), then
-    against each channel's own limit.
+    channels, a constant, then against each channel's own limit.  With constants up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark cuts every group map-side before the
+    shuffle, so a channel with most of the posts is never moved whole.
     """
     active = (channel_list.filter(F.col("is_active"))
               .select("channel_name",
@@ -50,10 +50,6 @@ def latest_per_channel(posts: DataFrame, channel_list: DataFrame) -> DataFrame:
     largest = active.agg(F.max("cap")).first()[0]
     if largest is None or largest < 1:
         return posts.sparkSession.createDataFrame([], "channel_name string, message_id bigint, rank int")
-    spark = posts.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if 0 <= threshold <= largest:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(largest + 1))
     keys = (posts.select(F.col("id").alias("message_id"), "channel_name").distinct()
                  .join(active.select("channel_name"), "channel_name", "left_semi"))
     rank = F.row_number().over(Window.partitionBy("channel_name").orderBy(F.col("message_id").desc()))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.components import connected_components
+
 MIN_SHARED_TEXT = 40
 
 
@@ -13,40 +15,15 @@ def text_links(stg: DataFrame, min_length: int = MIN_SHARED_TEXT) -> DataFrame:
 
     Each text links its channels to the text's smallest channel only (a star,
     not every pair), which keeps the same connected components while the
-    number of links stays linear in the channels per text.  Grouping by text
-    is combined map-side, so a text repeated everywhere is not moved whole.
+    number of links stays linear in the channels per text.  Texts are compared by
+    their SHA-256, so none of them is moved.
     """
     shared = (stg.filter(F.length(F.trim(F.col("message_text"))) >= min_length)
-                 .select(F.col("message_text").alias("t"), "channel_name").distinct())
+                 .select(F.sha2("message_text", 256).alias("t"), "channel_name").distinct())
     hubs = shared.groupBy("t").agg(F.min("channel_name").alias("hub"))
     star = (shared.join(hubs, "t").filter(F.col("channel_name") != F.col("hub"))
                   .select(F.col("channel_name").alias("a"), F.col("hub").alias("b")).distinct())
-    return star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def connected_components(links: DataFrame, max_iterations: int = 64) -> DataFrame:
-    """Smallest vertex name of each vertex's component, by min-label propagation.
-
-    Each round gives every vertex the smallest label among itself and its
-    neighbours; labels only decrease, and the loop stops when a round changes
-    none.  The links and each round's labels are checkpointed to the shared
-    checkpoint folder, which cuts the lineage and survives lost executors.
-    """
-    from postlens.session import work_root
-    work_root(links.sparkSession)
-    links = links.checkpoint()
-    labels = links.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
-    for _ in range(max_iterations):
-        offered = (links.join(labels.withColumnRenamed("v", "b"), "b")
-                        .groupBy(F.col("a").alias("v")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "v", "left")
-                   .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("v", "label")
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels
+    return star
 
 
 def copied_post_groups(stg: DataFrame, min_length: int = MIN_SHARED_TEXT) -> DataFrame:

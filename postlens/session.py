@@ -34,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "postlens",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     if shuffle_partitions:
@@ -90,6 +91,10 @@ def ship_library_code() -> None:
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Run the session in UTC: post times, calendar days and ISO texts are defined in UTC."""
+    """Run the session in UTC: post times, calendar days and ISO texts are defined in UTC.
+
+    JSON records may repeat a key; the last value counts, as in most parsers.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
         spark.conf.set("spark.sql.session.timeZone", "UTC")

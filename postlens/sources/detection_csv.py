@@ -12,9 +12,11 @@ CSV_SCHEMA = ("message_id string, channel_name string, image_path string, detect
 def write_detection_csv(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the rows as CSV: header always, '"' quoting with doubled quotes.
 
-    Fields holding commas, quotes or newlines are quoted, so no row is split.
+    Fields holding commas, quotes or newlines are quoted, so no row is split, and white
+    space around a field stays.
     """
-    (rows.write.mode("overwrite").option("header", "true").option("quote", '"')
+    (rows.write.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .mode("overwrite").option("header", "true").option("quote", '"')
          .option("escape", '"').option("encoding", "UTF-8").csv(path))
 
 

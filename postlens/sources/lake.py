@@ -15,13 +15,16 @@ LAKE_SUFFIX = ".json"
 JSON_WHITE_SPACE = " \t\r\n"
 
 
-def _is_array_text(body: Column) -> Column:
-    """A JSON array text starts with '[' and ends with ']' around JSON white space.
+def _array_elements(body: Column) -> Column:
+    """The elements of a JSON array as texts, or null if the body is anything else.
 
-    The parser alone would accept trailing text after a complete array.
+    Elements are split off first and parsed one by one later, so the size of a file is not bounded by
+    that of one parsed value.  The parser stops after the first complete value; inside a frame it has to read
+    on, and text after the array makes the frame invalid or gives it a second element.
     """
     core = F.trim(body, F.lit(JSON_WHITE_SPACE))
-    return core.startswith("[") & core.endswith("]")
+    framed = F.from_json(F.concat(F.lit('{"a":['), core, F.lit("]}")), "a array<array<string>>").getField("a")
+    return F.when(core.startswith("[") & core.endswith("]") & (F.size(framed) == 1), F.element_at(framed, 1))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -50,16 +53,13 @@ def read_lake_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_file_status(lake_files: DataFrame) -> DataFrame:
-    """Per lake file (path ending in '.json'): its parsed records, or null when bad.
+    """Per lake file (path ending in '.json'): its records as JSON texts, or null when bad.
 
     A file is bad when its text is not valid JSON (truncated, empty) or its top
     level is not an array; bad files are kept here so they can be counted.
     """
     files = spread(lake_files.filter(F.col("file_path").endswith(LAKE_SUFFIX)))
-    parsed = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    return files.select(
-        "file_path", "written_at",
-        F.when(_is_array_text(F.col("body")), parsed).alias("elements"))
+    return files.select("file_path", "written_at", _array_elements(F.col("body")).alias("elements"))
 
 
 def lake_scan(lake_files: DataFrame) -> DataFrame:
@@ -70,9 +70,10 @@ def lake_scan(lake_files: DataFrame) -> DataFrame:
     field, unknown and wrongly typed ones included.
     """
     status = lake_file_status(lake_files).filter(F.col("elements").isNotNull())
-    exploded = status.select("file_path", "written_at",
-                             F.posexplode("elements").alias("position", "element"))
-    return exploded.withColumn("record", F.to_json("element"))
+    exploded = status.select("file_path", "written_at", F.posexplode("elements").alias("position", "text"))
+    # an element that is a plain string has lost its quotes
+    parsed = F.coalesce(F.try_parse_json("text"), F.col("text").cast("variant"))
+    return exploded.select("file_path", "written_at", "position", parsed.alias("element")).withColumn("record", F.to_json("element"))
 
 
 def file_day_and_folder(file_path: Column) -> tuple[Column, Column]:
@@ -81,5 +82,5 @@ def file_day_and_folder(file_path: Column) -> tuple[Column, Column]:
     n = F.size(parts)
     name = F.element_at(parts, n)
     folder = F.regexp_replace(name, r"\.json\z", "")
-    day = F.element_at(parts, n - 1)
+    day = F.when(n > 1, F.try_element_at(parts, F.greatest(n - 1, F.lit(1))))
     return day, folder

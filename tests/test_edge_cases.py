@@ -279,3 +279,28 @@ def test_latest_per_channel_respects_each_limit(spark):
                                    "channel_name string, is_active boolean, post_limit int, added_at timestamp")
     got = sorted((r.channel_name, r.message_id, r.rank) for r in lk.latest_per_channel(posts, listed).collect())
     assert got == sorted([("a", 5, 1), ("a", 4, 2)] + [("b", 6 - k, k) for k in range(1, 6)])
+
+
+def test_lake_files_with_repeated_keys_load_and_text_after_an_array_is_bad(spark):
+    # made-up lake files
+    files = lake(spark, [("raw/messages/s1/2024-01-01/a.json", '[{"message_id": 1, "message_id": 2, "channel_name": "c"}, {"message_id": 3}]'),
+                         ("raw/messages/s1/2024-01-01/b.json", '[{"message_id": 4}] junk [2]'),
+                         ("raw/messages/s1/2024-01-01/d.json", '[{"message_id": 5}], [2]'),
+                         ("e.json", "[]")])
+    rows = {(r.file_path[-6:], r.position): r.record for r in lake_scan(files).collect()}
+    assert set(rows) == {("a.json", 0), ("a.json", 1)}
+    assert '"message_id":2' in rows["a.json", 0]
+
+
+def test_a_long_chain_of_copied_posts_is_one_group(spark):
+    from postlens.operators.patterns import copied_post_groups
+    texts = [(f"c{i:03d}", f"made-up text number {i + k} that is long enough to count as a copy") for i in range(80) for k in (0, 1)]
+    groups = copied_post_groups(spark.createDataFrame(texts, "channel_name string, message_text string")).collect()
+    assert len(groups) == 80 and {(r.group_id, r.group_size) for r in groups} == {("c000", 80)}
+
+
+def test_csv_fields_keep_their_outer_spaces(spark, scratch):
+    from postlens.sources.detection_csv import CSV_SCHEMA, read_detection_csv, write_detection_csv
+    row = ("1", " a ", "p", "none", "0.5", "other", " 2")
+    write_detection_csv(spark.createDataFrame([row], CSV_SCHEMA), scratch + "/csv")
+    assert [tuple(r)[2:] for r in read_detection_csv(spark, scratch + "/csv").collect()] == [row]
