@@ -25,8 +25,6 @@ from postlens.session import new_output_dir
 
 LENGTH = 200
 GRAM = 32
-#: Distinct blocks of one hash up to which one task sorts their suffixes.
-SORTED_BLOCKS = 20_000
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -27,6 +27,11 @@ KNOWN_WORDS = 4_000_000
 END_ID = 2
 _MAGIC = b"DAC1"
 _BLOCK = 512
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[ord("a"):ord("z") + 1] = _LETTER[ord("A"):ord("Z") + 1] = True
+#: Marks that always part from a letter beside them; apostrophes and the marks of special tokens may not.
+_MARK = np.zeros(256, dtype=bool)
+_MARK[[ord(c) for c in ".,;:!?*#$%&()-+=/"]] = True
 
 
 def _ragged(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -70,7 +75,12 @@ class WordTable:
         """Ids of all texts in one array, and the n+1 offsets of the texts in it."""
         if b"<|" not in data.tobytes():  # a special token in capitals is plain text; leave such batches as they are
             data = LOWER[data]
-        start, end, before = words(data, offsets)
+        start, end, _ = words(data, offsets)
+        # words with and without marks around them share their letters
+        cut = 1 + np.flatnonzero((_LETTER[data[:-1]] & _MARK[data[1:]]) | (_MARK[data[:-1]] & _LETTER[data[1:]]))
+        cut = cut[~np.isin(cut, offsets)]
+        start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
+        before = np.searchsorted(start, offsets)
         keys = Hashed(data, self.powers).spans(start, end)
         own, first, which = np.unique(keys, return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, own)
