@@ -76,7 +76,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     targets = (targets.withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                       .withColumn("_extra", F.col("target") - F.col("_whole") * F.col("source_size")))
     so_far = Window.partitionBy("source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    same_source = bins["source"].eqNullSafe(targets["source"])
     edges = (bins.withColumn("_before", F.coalesce(F.sum("_words").over(so_far), F.lit(0)))
              .join(targets.select(F.col("source").alias("_s"), "source_size", "target", "_whole", "_extra"),
                    F.col("source").eqNullSafe(F.col("_s")))
