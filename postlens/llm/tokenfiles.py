@@ -22,7 +22,9 @@ from tokenizers import Tokenizer
 from postlens.llm.textbytes import LOWER, Hashed, Powers, flat, pieces, words
 from postlens.session import new_output_dir
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 2 << 20
+#: Words encoded in one call: the library's result for a word takes about a kilobyte.
+LEARN_WORDS = 10_000
 KNOWN_WORDS = 4_000_000
 END_ID = 2
 _MAGIC = b"DAC1"
@@ -60,9 +62,12 @@ class WordTable:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = []
+        for i in range(0, len(texts), LEARN_WORDS):
+            encoded = self.tokenizer.encode_batch_fast(texts[i:i + LEARN_WORDS], add_special_tokens=False)
+            found += [np.array(e.ids, dtype=np.uint32) for e in encoded]
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(size.sum()))
+        ids = np.concatenate([np.zeros(0, dtype=np.uint32), *found])
         if len(self.keys) > KNOWN_WORDS:
             self._clear()
         keys = np.concatenate([self.keys, keys])
