@@ -8,9 +8,11 @@ level, without decoding what lies before it.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,10 @@ from tokenizers import Tokenizer
 from postlens.llm.textbytes import LOWER, Hashed, Powers, flat, pieces, words
 from postlens.session import new_output_dir
 
-SEGMENT_BYTES = 2 << 20
+SEGMENT_BYTES = 1 << 20
 #: Words encoded in one call: the library's result for a word takes about a kilobyte.
 LEARN_WORDS = 10_000
-KNOWN_WORDS = 4_000_000
+KNOWN_WORDS = 1_000_000
 END_ID = 2
 _MAGIC = b"DAC1"
 _BLOCK = 512
@@ -50,6 +52,8 @@ class WordTable:
     """
 
     def __init__(self, spec: str) -> None:
+        # Spark already runs a task per core; threads of the library's own would each keep memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -61,13 +65,13 @@ class WordTable:
         self.start = self.size = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = []
-        for i in range(0, len(texts), LEARN_WORDS):
-            encoded = self.tokenizer.encode_batch_fast(texts[i:i + LEARN_WORDS], add_special_tokens=False)
-            found += [np.array(e.ids, dtype=np.uint32) for e in encoded]
-        size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.concatenate([np.zeros(0, dtype=np.uint32), *found])
+    def _learn(self, keys: np.ndarray, texts: Iterator[str]) -> None:
+        sizes, parts = [], []
+        for some in iter(lambda: list(islice(texts, LEARN_WORDS)), []):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+            parts.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes[-1].sum())))
+        size, ids = np.concatenate(sizes), np.concatenate(parts)
         if len(self.keys) > KNOWN_WORDS:
             self._clear()
         keys = np.concatenate([self.keys, keys])
@@ -97,7 +101,7 @@ class WordTable:
             if len(self.keys) > KNOWN_WORDS:
                 new[:] = True
             raw = data.tobytes()
-            self._learn(own[new], [raw[a:b].decode("utf-8") for a, b in zip(start[first[new]], end[first[new]])])
+            self._learn(own[new], (raw[a:b].decode("utf-8") for a, b in zip(start[first[new]], end[first[new]])))
             at = np.searchsorted(self.keys, own)
         rows = at[which]
         size = self.size[rows]
