@@ -91,8 +91,8 @@ def detections_csv_read(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detections_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw detection table, last file line winning per key."""
-    return DetectionWarehouse(spark, base_dir).raw_detections
+    """The raw detection table, last file line winning per key, written to a new location and read back."""
+    return write_table(DetectionWarehouse(spark, base_dir).raw_detections, "raw_detections")
 
 
 def detection_file_load(spark: SparkSession, base_dir: str) -> DataFrame:

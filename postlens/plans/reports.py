@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import reports as rp
 from postlens.plans.defaults import AS_OF, DEFAULT_CHANNEL
@@ -28,9 +29,11 @@ def channel_lookup(spark: SparkSession, base_dir: str, name: str = DEFAULT_CHANN
 
 
 def _activity(report, spark, base_dir, channel, as_of, days_back):
-    w = MessageWarehouse(spark, base_dir).materialized()
+    w = MessageWarehouse(spark, base_dir)
     key = rp.require_channel_key(w.channels, channel)
-    return report(w.facts, key, as_of, days_back)
+    # the name is part of the upsert's key, so this filter runs before the upsert's shuffle
+    own = w.facts_named.filter(F.col("channel_name") == F.lit(channel)).drop("channel_name")
+    return report(own, key, as_of, days_back)
 
 
 def channel_activity_daily(spark: SparkSession, base_dir: str, channel: str = DEFAULT_CHANNEL,
@@ -56,7 +59,6 @@ def search_messages(spark: SparkSession, base_dir: str, query: str = "vitamin",
     """Keyword search, newest first."""
     w = MessageWarehouse(spark, base_dir)
     if channel:
-        w = w.materialized()
         rp.require_channel_key(w.channels, channel)
     return rp.search_messages(w.facts_named, query, limit, channel)
 
@@ -66,6 +68,5 @@ def search_count(spark: SparkSession, base_dir: str, query: str = "vitamin",
     """Number of posts matching a keyword search."""
     w = MessageWarehouse(spark, base_dir)
     if channel:
-        w = w.materialized()
         rp.require_channel_key(w.channels, channel)
     return rp.search_count(w.facts_named, query, channel)

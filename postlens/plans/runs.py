@@ -22,7 +22,7 @@ from postlens.plans.defaults import AS_OF, RUN_TIME, SCRAPE_BATCH_SINCE
 from postlens.plans.detections import DetectionWarehouse
 from postlens.plans.quality import report_for
 from postlens.session import new_output_dir
-from postlens.sources.lake_store import write_lake_lines
+from postlens.sources.lake_store import stored_records, write_lake_lines
 from postlens.sources.store import save_report, write_table
 
 MARTS = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
@@ -78,15 +78,16 @@ def _save_json(spark: SparkSession, df: DataFrame, kind: str, run_time: dt.datet
     return save_report(df, kind, run_time)
 
 
-def daily_message_build(spark: SparkSession, base_dir: str, fail_on_checks: bool = False) -> DataFrame:
+def run_daily_build(spark: SparkSession, base_dir: str, root: str | None = None,
+                    fail_on_checks: bool = True) -> Published:
     """Lake and export to raw table, staging and marts, then the quality gate.
 
-    Returns the published message fact.  Load statistics, rejects and the
-    quality report are saved beside the tables.  With ``fail_on_checks`` a
-    failing check raises ``QualityGateError`` after the tables are written.
+    Load statistics, rejects and the quality report are saved beside the tables, and so is
+    the run's status (``run_status``: 'passed' or 'failed').  A failing check raises
+    ``QualityGateError`` after all that is written, unless ``fail_on_checks`` is off.
     """
     w = DetectionWarehouse(spark, base_dir)
-    published = publish(w)
+    published = publish(w, root)
     write_table(w.parsed.filter(F.col("reason").isNotNull())
                 .select("file_path", "position", "reason"), "rejects", f"{published.root}/rejects")
     ingest_stats = lk.load_stats(ingest.lake_src.lake_file_status(w.table("lake_files")), w.parsed)
@@ -94,39 +95,55 @@ def daily_message_build(spark: SparkSession, base_dir: str, fail_on_checks: bool
     report = report_for(published.tables)
     rows = report.collect()
     _save_json(spark, spark.createDataFrame(rows, report.schema), "quality_report", w.run_time)
+    failed = sum(not r["passed"] for r in rows)
+    status = spark.range(1).select(F.lit("failed" if failed else "passed").alias("status"),
+                                   F.lit(failed).alias("failed_checks"),
+                                   F.lit(w.run_time.isoformat()).alias("run_time"))
+    write_table(status, "run_status", f"{published.root}/run_status")
     if fail_on_checks:
         q.enforce(rows)
-    return published.tables["fct_messages"]
+    return published
+
+
+def daily_message_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message fact that the daily build publishes, also when its checks fail.
+
+    Schedulers call ``run_daily_build``, which ends such a run with an error.
+    """
+    return run_daily_build(spark, base_dir, fail_on_checks=False).tables["fct_messages"]
 
 
 def scrape_export_to_lake(spark: SparkSession, base_dir: str, run_date: dt.date = AS_OF,
                           lake_root: str | None = None) -> DataFrame:
     """Merge the newest posts of each active channel into the lake; the touched partitions.
 
-    ``lake_root`` is the lake to update.  By default a new lake is made and
-    first filled once with the stored records of the data folder's lake files.
+    ``lake_root`` is the lake to update; its own records are the stored ones.  By default a
+    new lake is made and first filled once with the records of the data folder's lake files.
     The batch then rewrites only the day and folder partitions it touches; all
     others stay byte-identical.  Pending image downloads and the run's ingest
     statistics are saved beside it.  A rerun writes the same partitions again.
     """
     w = DetectionWarehouse(spark, base_dir)
-    existing = lk.existing_lake_records(w.parsed)
-    root = lake_root
-    if root is None:
+    if lake_root is None:
         root = new_output_dir(spark, "lake")
+        existing = lk.existing_lake_records(w.parsed)
+        stored_keys = w.parsed.filter(F.col("reason").isNull()).select("message_id", "channel_name")
         write_lake_lines(existing, root, new_lake=True)
+    else:
+        root = lake_root
+        existing = stored_records(spark, root)
+        stored_keys = existing.select("message_id", "channel_name")
+    # counted before the merge, which makes every post a stored one
+    _save_json(spark, lk.ingest_stats(w.table("channel_posts"), stored_keys, SCRAPE_BATCH_SINCE),
+               "ingest_stats", w.run_time)
     picked = lk.latest_per_channel(w.table("channel_posts"), w.table("channel_list")).select(
         "channel_name", "message_id")
     batch = ingest.export_lines(w, run_date).join(picked, ["message_id", "channel_name"], "left_semi")
     merged = lk.touched_partitions(lk.lake_merge(existing, batch), batch)
-    write_table(merged, "scrape_merge", f"{root}_merge")
-    staged = spark.read.parquet(f"{root}_merge")
+    staged = write_table(merged, "scrape_merge")
     write_lake_lines(staged.drop("from_batch"), root)
     manifest = lk.media_manifest(w.table("channel_posts"), w.table("image_files").select("path"))
     write_table(manifest.filter(~F.col("stored")), "pending_images")
-    stored_keys = w.parsed.filter(F.col("reason").isNull()).select("message_id", "channel_name")
-    _save_json(spark, lk.ingest_stats(w.table("channel_posts"), stored_keys, SCRAPE_BATCH_SINCE),
-               "ingest_stats", w.run_time)
     return staged.select("day", "folder", "message_id", "channel_name", "from_batch")
 
 

@@ -62,9 +62,26 @@ def write_lake(records: DataFrame, root: str, new_lake: bool = False) -> None:
 
 
 def read_lake_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored line with its day and folder (partition values kept as text)."""
+    """Every stored line with its day and folder (partition values kept as text).
+
+    Spark stores an empty partition value as a missing one; it comes back as the empty text.
+    """
     return (spark.read.option("basePath", root).schema("value string, day string, folder string")
-                 .text(root))
+                 .text(root).withColumn("folder", F.coalesce("folder", F.lit(""))))
+
+
+def stored_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the lake at ``root`` as a merge takes them: day, folder, message_id, channel_name, line.
+
+    A lake that does not exist yet has none.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], "day string, folder string, message_id bigint, channel_name string, line string")
+    record = F.try_parse_json("value")
+    return read_lake_lines(spark, root).select(
+        "day", "folder", F.try_variant_get(record, "$.message_id", "string").try_cast("bigint").alias("message_id"),
+        F.try_variant_get(record, "$.channel_name", "string").alias("channel_name"), F.col("value").alias("line"))
 
 
 def read_lake_records(spark: SparkSession, root: str) -> DataFrame:

@@ -247,3 +247,27 @@ def test_end_to_end_run_reports_every_check(spark, small):
                   for r in quality.quality_report(spark, small).collect()}
     message_side = [k for k in standalone if k[1] != "fct_image_detections"]
     assert {k: report[k] for k in message_side} == {k: standalone[k] for k in message_side}
+
+
+def test_failing_checks_fail_the_daily_build_and_leave_its_tables(spark, small, scratch):
+    from postlens.operators.quality import QualityGateError
+    from postlens.plans import runs
+    with pytest.raises(QualityGateError):
+        runs.run_daily_build(spark, small, root=f"{scratch}/warehouse")
+    status = spark.read.parquet(f"{scratch}/warehouse/run_status").first()
+    assert status.status == "failed" and status.failed_checks > 0
+    assert spark.read.parquet(f"{scratch}/warehouse/fct_messages").count() > 0
+
+
+def test_scrape_keeps_what_its_lake_already_holds(spark, small, scratch):
+    from postlens.plans import runs
+    root = f"{scratch}/lake"
+    first = {tuple(r) for r in runs.scrape_export_to_lake(spark, small, lake_root=root).collect()}
+    day, folder = min(first)[:2]
+    # Made up for the test: a record that only this lake holds, in a folder the next run writes to.
+    old = spark.createDataFrame([(day, folder, 10 ** 12, "x", '{"message_id": "1000000000000", "channel_name": "x"}')],
+                                "day string, folder string, message_id bigint, channel_name string, line string")
+    write_lake_lines(old, root)
+    again = {tuple(r) for r in runs.scrape_export_to_lake(spark, small, lake_root=root).collect()}
+    assert again == first | {(day, folder, 10 ** 12, "x", False)}
+    assert read_lake_lines(spark, root).count() == len(again)

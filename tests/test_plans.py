@@ -41,6 +41,11 @@ def test_lake_filter_and_columns_reach_the_scan(spark, data_root):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_one_channel_report_filters_before_the_upsert(spark, data_root):
+    text = plan_text(reports.channel_activity_daily(spark, os.path.join(data_root, "sf0.001")))
+    assert "EqualTo(channel_name," in text and "Scan ExistingRDD" not in text
+
+
 def test_upsert_is_one_grouped_aggregate(spark, data_root):
     w = MessageWarehouse(spark, os.path.join(data_root, "sf0.001"))
     text = plan_text(w.raw)
