@@ -145,3 +145,25 @@ def detect_objects(images: DataFrame, model_factory: Callable[[], Detector],
 
     ship_library_code()
     return images.select("path", "content").mapInPandas(run, f"path string, boxes {BOX_TYPE}")
+
+
+def image_format(content: Column) -> Column:
+    """Format that the first bytes of a file show: jpeg, png, gif, bmp or webp; null for anything else."""
+    head = F.hex(F.substring(content, 1, 12))
+    return (F.when(head.startswith("FFD8FF"), "jpeg")
+             .when(head.startswith("89504E470D0A1A0A"), "png")
+             .when(head.startswith("474946383761") | head.startswith("474946383961"), "gif")
+             .when(head.startswith("424D"), "bmp")
+             .when(head.startswith("52494646") & head.endswith("57454250") & (F.length(head) == 24), "webp"))
+
+
+def image_file_check(images: DataFrame) -> DataFrame:
+    """Format and status of each image file: ok, empty, not_image or wrong_extension.
+
+    Empty files and those that are no image are not worth a detector's time; a wrong extension does no harm.
+    """
+    named = F.lower(F.regexp_extract("path", r"\.([^.]*)\z", 1))
+    named = F.when(named == "jpg", "jpeg").otherwise(named)
+    status = (F.when(F.coalesce(F.length("content"), F.lit(0)) == 0, "empty").when(F.col("format").isNull(), "not_image")
+               .when(named != F.col("format"), "wrong_extension").otherwise("ok"))
+    return images.withColumn("format", image_format(F.col("content"))).select("path", "format", status.alias("status"))

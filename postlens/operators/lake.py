@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from postlens.functions.slugs import channel_folder
 from postlens.operators.dedup import latest_by_key
 from postlens.operators.messages import (MESSAGE_KEY, image_target_path, latest_fetch_order,
-                                         post_has_image)
+                                         parse_lake_records, post_has_image)
 from postlens.sources.lake import file_day_and_folder
 
 DEFAULT_POST_LIMIT = 1000
+#: What decides between stored copies of a record: the file it came from and its place there.
+FILE_ORDER = ("written_at", "file_path", "position")
 LAKE_FIELDS = ("message_id", "channel_name", "message_date", "message_text", "views", "forwards",
                "has_media", "image_path", "_raw")
 
@@ -85,8 +87,8 @@ def existing_lake_records(parsed: DataFrame) -> DataFrame:
     day, folder = file_day_and_folder(F.col("file_path"))
     good = parsed.filter(F.col("reason").isNull()).withColumn("day", day).withColumn("folder", folder)
     return latest_by_key(good, ["day", "folder", "message_id"],
-                         [F.col("written_at"), F.col("file_path"), F.col("position")],
-                         payload=["channel_name", "raw_data"]).withColumnRenamed("raw_data", "line")
+                         [F.col(c) for c in FILE_ORDER],
+                         payload=["channel_name", "raw_data", *FILE_ORDER]).withColumnRenamed("raw_data", "line")
 
 
 def lake_merge(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -94,15 +96,17 @@ def lake_merge(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
     Keys are (day, folder, message_id); a post whose date moved stays in its old
     partition too.  Returns day, folder, message_id, channel_name, line, from_batch.
-    Both inputs carry their record as JSON text in ``line``, which the result keeps.
+    Both inputs carry their record as JSON text in ``line``, which the result keeps, as it does the file that
+    stored records came from, if given.
     """
+    origin = [c for c in FILE_ORDER if c in existing.columns]
     new = batch.select("day", "folder", "message_id", "channel_name", "line",
                        F.lit(True).alias("from_batch"))
     kept = (existing.join(new.select("day", "folder", "message_id"),
                           ["day", "folder", "message_id"], "left_anti")
                     .select("day", "folder", "message_id", "channel_name", "line",
-                            F.lit(False).alias("from_batch")))
-    return new.unionByName(kept)
+                            F.lit(False).alias("from_batch"), *origin))
+    return new.unionByName(kept, allowMissingColumns=True)
 
 
 def touched_partitions(merged: DataFrame, batch: DataFrame) -> DataFrame:
@@ -110,6 +114,29 @@ def touched_partitions(merged: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.join(batch.select("day", "folder").distinct(), ["day", "folder"], "left_semi")
 
 
+def lake_after_merge(stored: DataFrame, merged: DataFrame, parsed: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Typed records of a lake as it stands after a merge, with ``from_batch``.
+
+    ``stored`` are the lines stored in the partitions that the merge wrote, ``merged`` tells for each
+    of their records where it came from, and ``parsed`` are the typed records of the files before the merge, which
+    still hold for all other partitions.  Scraped records count as written at ``run_time``.
+    """
+    from postlens.functions.times import utc_timestamp
+    key = ["day", "folder", "message_id", "channel_name"]
+    origin = merged.select(*[F.col(c).alias(f"_{c}") for c in key], "from_batch", *FILE_ORDER)
+    same = [F.col(c) == F.col(f"_{c}") for c in key]
+    lines = (stored.join(origin, same, "left")
+             .withColumn("file_path", F.coalesce("file_path", F.concat("day", F.lit("/"), "folder")))
+             .withColumn("written_at", F.coalesce("written_at", utc_timestamp(run_time)))
+             .select("written_at", "file_path", F.coalesce("position", F.lit(0)).alias("position"),
+                     F.try_parse_json("line").alias("element"), F.col("line").alias("record"), "from_batch"))
+    rewritten = parse_lake_records(lines, keep=("from_batch",))
+    day, folder = file_day_and_folder(F.col("file_path"))
+    touched = merged.select(F.col("day").alias("_day"), F.col("folder").alias("_folder")).distinct()
+    others = parsed.join(touched, day.eqNullSafe(F.col("_day")) & (folder == F.col("_folder")), "left_anti")
+    return rewritten.unionByName(others.withColumn("from_batch", F.lit(False)))
+
+
 def posts_with_images(posts: DataFrame) -> DataFrame:
     """Distinct posts with an image: some row is a photo or an image document."""
     return (posts.groupBy(F.col("id").alias("message_id"), "channel_name")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.slugs import channel_folder
@@ -74,7 +74,8 @@ def typed_batch(normalized: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         "message_id", "channel_name", F.col("post_date").alias("message_date"), "message_text",
         "views", "forwards", "has_media", "image_path",
         F.to_json(F.struct("message_id", "channel_name", "message_date", "message_text", "views",
-                           "forwards", "has_media", "image_path", "_raw")).alias("raw_data"),
+                           "forwards", "has_media", "image_path", "_raw"),
+                  {"ignoreNullFields": "false"}).alias("raw_data"),
         utc_timestamp(loaded_at).alias("loaded_at"),
         "fetched_at", "post_text", "post_date")
 
@@ -95,14 +96,15 @@ def _integer(value: Column, sql_type: str) -> Column:
              .when((kind == "STRING") & text.rlike(_DIGITS), text.try_cast(sql_type)))
 
 
-def parse_lake_records(scanned: DataFrame) -> DataFrame:
+def parse_lake_records(scanned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type each lake element into a raw message row, or reject it with a reason.
 
     Reasons, in this order: 'null_key' (message_id or channel_name null or
     missing; message_id must be a JSON integer or a digit string),
     'bad_channel' (more than 255 characters), 'bad_number' (views or forwards
     present but not an integer in int range).  Rejected rows keep file_path and
-    position only.  Good rows keep the whole record as ``raw_data``.
+    position only.  Good rows keep the whole record as ``raw_data``.  ``keep`` names
+    further columns of the input to pass on.
     """
     e = F.col("element")
     mid_v, chan_v = _field(e, "message_id"), _field(e, "channel_name")
@@ -123,11 +125,11 @@ def parse_lake_records(scanned: DataFrame) -> DataFrame:
         F.coalesce(F.try_variant_get(e, "$.has_media", "boolean"), F.lit(False)).alias("has_media"),
         F.try_variant_get(e, "$.image_path", "string").alias("image_path"),
         F.col("record").alias("raw_data"),
-        reason.alias("reason"))
+        reason.alias("reason"), *keep)
     good = F.col("reason").isNull()
-    kept = [c for c in typed.columns if c not in ("file_path", "written_at", "position", "reason")]
+    kept = [c for c in typed.columns if c not in ("file_path", "written_at", "position", "reason", *keep)]
     return typed.select("file_path", "written_at", "position",
-                        *[F.when(good, F.col(c)).alias(c) for c in kept], "reason")
+                        *[F.when(good, F.col(c)).alias(c) for c in kept], "reason", *keep)
 
 
 def current_from_lake(parsed: DataFrame) -> DataFrame:
@@ -161,3 +163,32 @@ def upsert_messages(current: DataFrame, batch: DataFrame, keep_raw_data: bool =
         F.col("post_date").alias("d")).alias("version"))
     both = cur.unionByName(new)
     return latest_by_key(both, MESSAGE_KEY, [F.col("version")], payload=cols[2:])
+
+
+def latest_lake_rows(parsed: DataFrame) -> DataFrame:
+    """The raw message table of a lake that a scrape was merged into: one row per exact key.
+
+    ``parsed`` has typed lake rows with ``from_batch``.  A scraped record wins; among older ones the latest
+    file does (written_at, then path, then position).
+    """
+    good = parsed.filter(F.col("reason").isNull()).withColumn("loaded_at", F.col("written_at"))
+    return latest_by_key(good, MESSAGE_KEY, [F.col(c) for c in ("from_batch", "written_at", "file_path", "position")],
+                         payload=[*RAW_COLUMNS[2:], "raw_data"])
+
+
+def message_history(normalized: DataFrame) -> DataFrame:
+    """Every version of each post with its period of validity.
+
+    Copies with the same ``fetched_at`` count once, the greatest by views, forwards, text, date, has_media and
+    image_path (nulls smallest).  Neighbouring copies that say the same form one version, numbered from 1;
+    a value that comes back later starts a new one.  ``valid_to`` is null for the last version.
+    """
+    fields = ("views", "forwards", "post_text", "post_date", "has_media", "image_path")
+    copies = (normalized.groupBy(*MESSAGE_KEY, "fetched_at").agg(F.max(F.struct(*fields)).alias("c"))
+              .select(*MESSAGE_KEY, "fetched_at",
+                      F.struct(F.col("c.post_date").alias("message_date"), F.coalesce("c.post_text", F.lit("")).alias("message_text"),
+                               "c.views", "c.forwards", "c.has_media", "c.image_path").alias("now")))
+    in_time = Window.partitionBy(*MESSAGE_KEY).orderBy("fetched_at")
+    versions = copies.withColumn("before", F.lag("now").over(in_time)).filter(~F.col("now").eqNullSafe(F.col("before")))
+    return versions.select(*MESSAGE_KEY, F.row_number().over(in_time).cast("int").alias("version"),
+                           F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"), "now.*")

@@ -1,10 +1,13 @@
-"""Cross-channel behaviour: channels that repost each other's text."""
+"""Patterns across channels and posts: reposted texts, shares of terms, terms that go together."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.text import qualifying_terms
 from postlens.operators.components import connected_components
 
 MIN_SHARED_TEXT = 40
@@ -32,3 +35,36 @@ def copied_post_groups(stg: DataFrame, min_length: int = MIN_SHARED_TEXT) -> Dat
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return (labels.join(sizes, "label").filter(F.col("group_size") >= 2)
                   .select(F.col("v").alias("channel_name"), F.col("label").alias("group_id"), "group_size"))
+
+
+def channel_term_share(facts: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Share of each channel's posts that mention each of a few ``terms``; one row per channel and term.
+
+    One aggregate per channel counts all terms at once, so no text leaves its task.
+    """
+    if not terms:
+        return facts.sparkSession.createDataFrame([], "channel_name string, term string, posts bigint, mentioning_posts bigint, share double")
+    found = facts.select("channel_name", F.array_intersect(qualifying_terms(F.col("message_text")), F.array(*map(F.lit, terms))).alias("found"))
+    counts = [F.struct(F.lit(t).alias("term"), F.count_if(F.array_contains("found", t)).alias("n")) for t in terms]
+    return (found.groupBy("channel_name").agg(F.count(F.lit(1)).alias("posts"), F.array(*counts).alias("counts"))
+            .select("channel_name", "posts", F.explode("counts").alias("c"))
+            .select("channel_name", F.col("c.term").alias("term"), "posts", F.col("c.n").alias("mentioning_posts"),
+                    (F.col("c.n") / F.col("posts")).alias("share")))
+
+
+def frequent_term_pairs(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Pairs of terms that occur together in at least ``min_share`` of all posts, with their lift.
+
+    Both terms of such a pair are that frequent themselves, and only few terms can be: a post is first reduced
+    to its frequent terms, so the pairs it gives do not grow with its length.
+    """
+    total = facts.count()
+    terms = facts.select("message_id", "channel_name", F.explode(F.array_distinct(qualifying_terms(F.col("message_text")))).alias("term"))
+    frequent = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") / F.lit(total) >= min_share)
+    posts = (terms.join(frequent, "term").groupBy("message_id", "channel_name")
+             .agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("t")))
+    pairs = F.flatten(F.transform("t", lambda a, i: F.transform(F.slice("t", i + 2, F.size("t")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return (posts.select(F.explode(pairs).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("posts_together"))
+            .filter(F.col("posts_together") / F.lit(total) >= min_share)
+            .select(F.col("p.a.term").alias("term_a"), F.col("p.b.term").alias("term_b"), "posts_together",
+                    (F.col("posts_together").cast("double") * total / (F.col("p.a.n").cast("double") * F.col("p.b.n"))).alias("lift")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.operators import analyses as an
 from postlens.operators import approx as ap
 from postlens.operators import patterns as pt
+from postlens.operators import reports as rp
 from postlens.functions.text import qualifying_terms
 from postlens.plans.defaults import AS_OF
 from postlens.plans.warehouse import MessageWarehouse
@@ -54,6 +55,17 @@ def copied_post_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return pt.copied_post_groups(MessageWarehouse(spark, base_dir).stg)
 
 
+def channel_term_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each channel's posts that mention each of the top terms."""
+    facts = MessageWarehouse(spark, base_dir).facts_named
+    return pt.channel_term_share(facts, [r.term for r in rp.top_terms(facts).select("term").collect()])
+
+
+def frequent_term_pairs(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Terms that posts often mention together."""
+    return pt.frequent_term_pairs(MessageWarehouse(spark, base_dir).facts_named, min_share)
+
+
 def edited_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts whose text or date changed between fetches."""
     return an.edited_posts(MessageWarehouse(spark, base_dir).table("channel_posts"))

@@ -25,6 +25,14 @@ def image_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_images(_images(spark, base_dir)).select("path", "length", "modification_time")
 
 
+def image_file_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Format and status of every image file; the number of files per status is saved as a report."""
+    w = DetectionWarehouse(spark, base_dir)
+    checked = img.image_file_check(scan_images(w.table("image_files")))
+    save_report(checked.groupBy("status").agg(F.count(F.lit(1)).alias("files")), "image_file_status", w.run_time)
+    return checked
+
+
 def image_path_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message id and folder of each listed image, from its path."""
     return img.image_path_keys(scan_images(_images(spark, base_dir)).select("path"))

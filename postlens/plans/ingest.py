@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import lake as lk
+from postlens.operators import messages as msg
 from postlens.plans.defaults import AS_OF, SCRAPE_BATCH_SINCE
 from postlens.plans.warehouse import MessageWarehouse
 from postlens.sources import lake as lake_src
-from postlens.sources.lake_store import read_lake_records, record_lines, write_lake
+from postlens.sources.lake_store import read_lake_records, record_lines, write_lake, write_lake_lines
 
 PARSED_COLUMNS = ("file_path", "position", "message_id", "channel_name", "message_date", "message_text",
                   "views", "forwards", "has_media", "image_path", "reason")
@@ -106,7 +107,19 @@ def lake_write(spark: SparkSession, base_dir: str, run_date: dt.date = AS_OF,
 
 
 def lake_merge(spark: SparkSession, base_dir: str, run_date: dt.date = AS_OF) -> DataFrame:
-    """The lake after merging the export batch into the stored records."""
+    """The lake after merging the export batch into the stored records.
+
+    The day and folder partitions that the batch touches are written to a new location.
+    """
+    from postlens.session import new_output_dir
     w = MessageWarehouse(spark, base_dir)
-    merged = lk.lake_merge(lk.existing_lake_records(w.parsed), export_lines(w, run_date))
-    return merged.drop("line")
+    batch = export_lines(w, run_date)
+    merged = lk.lake_merge(lk.existing_lake_records(w.parsed), batch)
+    write_lake_lines(lk.touched_partitions(merged, batch), new_output_dir(spark, "lake"), new_lake=True)
+    return merged.drop("line", *lk.FILE_ORDER)
+
+
+def message_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each exported post with its period of validity, as a stored table."""
+    from postlens.sources.store import write_table
+    return write_table(msg.message_history(MessageWarehouse(spark, base_dir).normalized), "message_history")

@@ -69,7 +69,9 @@ def check_no_negative_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_for(objects: dict[str, DataFrame], as_of: dt.datetime = RUN_TIME) -> DataFrame:
-    return q.quality_report(objects, NOT_NULL, UNIQUE, RELATIONSHIPS, as_of)
+    """All declared checks of the given objects; those of absent ones are left out."""
+    return q.quality_report(objects, [c for c in NOT_NULL if c[0] in objects], [c for c in UNIQUE if c[0] in objects],
+                            [c for c in RELATIONSHIPS if c[0] in objects], as_of)
 
 
 def quality_report(spark: SparkSession, base_dir: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from postlens.operators import lake as lk
 from postlens.operators import quality as q
 from postlens.operators import warehouse as wh
+from postlens.operators.messages import RAW_COLUMNS, latest_lake_rows
 from postlens.plans import ingest
 from postlens.plans.defaults import AS_OF, RUN_TIME, SCRAPE_BATCH_SINCE
 from postlens.plans.detections import DetectionWarehouse
@@ -86,8 +88,12 @@ def run_daily_build(spark: SparkSession, base_dir: str, root: str | None = None,
     the run's status (``run_status``: 'passed' or 'failed').  A failing check raises
     ``QualityGateError`` after all that is written, unless ``fail_on_checks`` is off.
     """
-    w = DetectionWarehouse(spark, base_dir)
-    published = publish(w, root)
+    return _build(DetectionWarehouse(spark, base_dir), root, fail_on_checks)
+
+
+def _build(w: DetectionWarehouse, root: str | None, fail_on_checks: bool, with_detections: bool = True) -> Published:
+    spark = w.spark
+    published = publish(w, root, with_detections)
     write_table(w.parsed.filter(F.col("reason").isNotNull())
                 .select("file_path", "position", "reason"), "rejects", f"{published.root}/rejects")
     ingest_stats = lk.load_stats(ingest.lake_src.lake_file_status(w.table("lake_files")), w.parsed)
@@ -123,7 +129,13 @@ def scrape_export_to_lake(spark: SparkSession, base_dir: str, run_date: dt.date
     others stay byte-identical.  Pending image downloads and the run's ingest
     statistics are saved beside it.  A rerun writes the same partitions again.
     """
-    w = DetectionWarehouse(spark, base_dir)
+    staged = _scrape(DetectionWarehouse(spark, base_dir), run_date, lake_root)[1]
+    return staged.select("day", "folder", "message_id", "channel_name", "from_batch")
+
+
+def _scrape(w: DetectionWarehouse, run_date: dt.date, lake_root: str | None) -> tuple[str, DataFrame]:
+    """Merge, write and report one scrape; the lake's folder and the merged records."""
+    spark = w.spark
     if lake_root is None:
         root = new_output_dir(spark, "lake")
         existing = lk.existing_lake_records(w.parsed)
@@ -141,25 +153,51 @@ def scrape_export_to_lake(spark: SparkSession, base_dir: str, run_date: dt.date
     batch = ingest.export_lines(w, run_date).join(picked, ["message_id", "channel_name"], "left_semi")
     merged = lk.touched_partitions(lk.lake_merge(existing, batch), batch)
     staged = write_table(merged, "scrape_merge")
-    write_lake_lines(staged.drop("from_batch"), root)
+    write_lake_lines(staged, root)
     manifest = lk.media_manifest(w.table("channel_posts"), w.table("image_files").select("path"))
     write_table(manifest.filter(~F.col("stored")), "pending_images")
-    return staged.select("day", "folder", "message_id", "channel_name", "from_batch")
+    return root, staged
+
+
+class ScrapedWarehouse(DetectionWarehouse):
+    """The warehouse of a lake right after a scrape: messages come from the lake alone, not from the export."""
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        before = DetectionWarehouse(self.spark, self.base_dir, self.run_time)
+        root, merged = _scrape(before, AS_OF, None)
+        written = stored_records(self.spark, root).join(merged.select("day", "folder").distinct(), ["day", "folder"], "left_semi")
+        return lk.lake_after_merge(written, merged, before.parsed, self.run_time)
+
+    @cached_property
+    def raw_full(self) -> DataFrame:
+        return latest_lake_rows(self.parsed)
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self.raw_full.select(*RAW_COLUMNS)
+
+
+def run_scraped_build(spark: SparkSession, base_dir: str, root: str | None = None, fail_on_checks: bool = True,
+                      with_detections: bool = False) -> Published:
+    """Scrape into the lake, load the lake as it then stands, publish the marts and check them.
+
+    Posts of the export that the scrape did not pick are not loaded; stored records that it did not replace are.
+    Statistics, rejects, status and failures are handled as in ``run_daily_build``.
+    """
+    return _build(ScrapedWarehouse(spark, base_dir), root, fail_on_checks, with_detections)
+
+
+def scrape_to_marts_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message fact that ``run_scraped_build`` publishes, also when its checks fail."""
+    return run_scraped_build(spark, base_dir, fail_on_checks=False).tables["fct_messages"]
 
 
 def end_to_end_daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole day: scrape into the lake, build the message warehouse, detect and
-    load image detections, rebuild the detection fact and run all checks.
+    """The whole day: scrape into the lake, build the warehouse from that lake, load the detector's files and
+    run all checks.
 
     Returns the quality report of the published warehouse (27 rows).
     """
-    from postlens.plans.images import enrichment_detections
-    scrape_export_to_lake(spark, base_dir)
-    w = DetectionWarehouse(spark, base_dir)
-    published = publish(w, with_detections=False)
-    raw_det = write_table(enrichment_detections(w), "raw_detections", f"{published.root}/raw_detections")
-    published.tables["fct_image_detections"] = write_table(
-        wh.fct_image_detections(raw_det, published.tables["fct_messages"]), "marts",
-        f"{published.root}/fct_image_detections")
-    report = write_table(report_for(published.tables), "quality_report", f"{published.root}/quality_report")
-    return report
+    published = run_scraped_build(spark, base_dir, fail_on_checks=False, with_detections=True)
+    return write_table(report_for(published.tables), "quality_report", f"{published.root}/quality_report")

@@ -238,15 +238,14 @@ def test_file_readers_list_real_folders(spark, scratch):
     assert read_image_files(spark, os.path.join(scratch, "missing")).count() == 0
 
 
-def test_end_to_end_run_reports_every_check(spark, small):
-    from postlens.plans import quality, runs
+def test_end_to_end_run_checks_the_lake_it_scraped(spark, small):
+    from postlens.plans import runs
     report = {(r.check_type, r.object_name, r.column_name): r.failures
               for r in runs.end_to_end_daily_run(spark, small).collect()}
     assert len(report) == 27
-    standalone = {(r.check_type, r.object_name, r.column_name): r.failures
-                  for r in quality.quality_report(spark, small).collect()}
-    message_side = [k for k in standalone if k[1] != "fct_image_detections"]
-    assert {k: report[k] for k in message_side} == {k: standalone[k] for k in message_side}
+    facts = runs.scrape_to_marts_run(spark, small)
+    repeated = facts.groupBy("message_id").count().filter("count > 1").count()
+    assert report["unique", "fct_messages", "message_id"] == repeated
 
 
 def test_failing_checks_fail_the_daily_build_and_leave_its_tables(spark, small, scratch):
