@@ -29,8 +29,8 @@ def _ranked(df: DataFrame, order: list, limit: int | None = None) -> DataFrame:
     """Sort, keep the first ``limit`` rows and number them from 1.
 
     The limit runs as a top-k (TakeOrderedAndProject); the numbering window
-    then sees at most ``limit`` rows.  Without a limit the rank comes from a
-    global sort, which is range-partitioned, and a row number per partition.
+    then sees at most ``limit`` rows.  Without a limit one task numbers all rows, so
+    it is for results with a row per channel or category.
     """
     if limit is not None:
         top = df.orderBy(*order).limit(limit)
