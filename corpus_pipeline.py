@@ -26,9 +26,9 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, which share four fifths of their runs of five words."""
     ship_library_code()
-    return one_per_group(docs)
+    return one_per_group(docs, percent=80, width=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

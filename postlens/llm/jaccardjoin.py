@@ -3,7 +3,13 @@
 Two sets with a similarity of 0.9 differ in at most a ninth of the smaller one's elements.  Cut the space of
 shingle hashes into one part more than that, and at least one part is the same in both sets.  So each
 set gives a signature per part, and sets that are alike enough always share one, while unrelated texts
-hardly ever do, however many common phrases they hold.  The sets that share a signature are compared in a signature
+hardly ever do, however many common phrases they hold.
+
+At lower similarities such parts hold few shingles, and many are empty.  There each set gives a signature for every two
+shingles that are neighbours in the order of their hashes, up to the place where similar sets must have shared one, and
+a parity bitmap of its shingles tells most unrelated sets apart before their shingles are read.
+
+The sets that share a signature are compared in a signature
 tree: its nodes hold the OR of their sets' token bitmaps and their range of sizes, and a traversal of the tree
 against itself leaves out pairs of nodes that cannot overlap enough or are linked already.
 """
@@ -26,6 +32,8 @@ SHINGLE = 3
 PERCENT = 90
 #: Sets that one task compares with each other; larger groups are cut into blocks, and all pairs of blocks compared.
 BLOCK_SETS = 1_000
+#: Where parts of the hash space hold too few shingles.  From a half down, similar sets need not share neighbours.
+BY_NEIGHBOURS = range(51, 90)
 
 
 def shingle_sets(texts: pa.Array, powers: Powers, width: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -82,6 +90,51 @@ def signatures(hashes: np.ndarray, levels: Levels) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
+def neighbour_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """One hash per two neighbours in the sorted set; sets that are alike enough share at least one.
+
+    Each element that only one of two sets has parts at most one pair of neighbours that both have.  With an end mark as the last
+    neighbour, similar sets have more common elements than others, so a pair is left.  Before the first one left there are at most
+    ``2 * (100 - percent)`` percent of the set's elements: half of them its own, the other half common ones with parted neighbours.
+    """
+    if len(hashes) * (100 - percent) < percent:  # only equal sets can match
+        return np.zeros(0, dtype=np.uint64)
+    first = min(len(hashes), 2 * (100 - percent) * len(hashes) // 100 + 1)
+    marked = mix(np.append(hashes[:first + 1], np.uint64(1)) + np.uint64(7))
+    return mix(mix(marked[:first]) + marked[1:first + 1])
+
+
+def parities(hashes: np.ndarray) -> bytes:
+    """A bitmap with at least one bit per element; each element turns one bit over."""
+    size = max(8, 1 << (len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1).tobytes()
+
+
+def maybe_similar(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
+    """A component number for each set; similar sets always have the same, unrelated ones hardly ever.
+
+    Sets differ in at least as many elements as their bitmaps do in bits.
+    """
+    component = np.arange(len(sizes))
+    width = np.array(list(map(len, bitmaps)))
+    for short in np.unique(width):  # similar sets have bitmaps of the same length or of twice that
+        near = np.flatnonzero((width == short) | (width == 2 * short))
+        bits = np.stack([np.frombuffer(bitmaps[i], dtype=np.uint8).reshape(-1, short) for i in near if width[i] == short])[:, 0]
+        folded = np.zeros((len(near), short), dtype=np.uint8)
+        folded[width[near] == short] = bits
+        for k in np.flatnonzero(width[near] > short):
+            folded[k] = np.bitwise_xor.reduce(np.frombuffer(bitmaps[near[k]], dtype=np.uint8).reshape(2, short))
+        for k in np.flatnonzero(width[near] == short):
+            i = near[k]
+            fits = (100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])) & (component[near] != component[i])
+            if fits.any():
+                other = near[fits]
+                apart = np.bitwise_count(folded[fits] ^ folded[k]).sum(axis=1, dtype=np.int64)
+                other = other[(100 + percent) * apart <= (100 - percent) * (sizes[other] + sizes[i])]
+                component[np.isin(component, component[other])] = component[i]
+    return component
+
+
 class SignatureTree:
     """Links sets until all that are connected by similarity are in one component.
 
@@ -180,6 +233,42 @@ def compared(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
             .repartition("task").sortWithinPartitions("task", "set").mapInArrow(compare, "a long, b long"))
 
 
+def likely(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` with groups cut into sets that may be similar by their parities; groups of more than a block stay as they are."""
+    bitmaps = sets.groupBy(F.col("set").alias("_set")).agg(F.min("parities").alias("parities"), F.min("n_shingles").alias("size"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches, "group"):
+            keys = rows["set"].to_numpy()
+            component = maybe_similar(rows["size"].to_numpy(), rows["parities"].to_pylist(), percent)
+            found, at, n = np.unique(component, return_inverse=True, return_counts=True)
+            names = np.zeros(len(found), dtype=np.uint64)  # the same for the same sets, whatever brought them together
+            np.add.at(names, at, mix(keys.view(np.uint64) + np.uint64(3)))
+            if (kept := n[at] > 1).any():
+                yield pa.RecordBatch.from_arrays([pa.array(mix(names)[at][kept].view(np.int64)), pa.array(keys[kept])], ["group", "set"])
+
+    small = members.filter(F.col("n") <= BLOCK_SETS).join(bitmaps, F.col("set") == F.col("_set")).select("group", "set", "size", "parities")
+    return (small.repartition("group").sortWithinPartitions("group", "set").mapInArrow(cut, "group long, set long").distinct()
+            .unionByName(members.filter(F.col("n") > BLOCK_SETS).select("group", "set")))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``column``, from batches sorted by it."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest is not None else rows
+        value = rows[column].to_numpy()
+        edges = [0, *(np.flatnonzero(value[1:] != value[:-1]) + 1).tolist()]
+        for a, b in zip(edges, edges[1:]):
+            yield rows.slice(a, b - a)
+        rest = rows.slice(edges[-1])
+    if rest is not None:
+        yield rest
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
     """Links between different sets, enough to connect all that similarity connects, as ``(a, b)`` of set keys."""
     given = sets.select("set", F.explode("signatures").alias("signature"))
@@ -189,7 +278,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, percent: int, width: int) ->
     # many signatures bring the same sets together; one of each such group is enough
     groups = (met.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("who"))
               .groupBy("n", "who").agg(F.min("signature").alias("group")))
-    members = _stored(met.join(groups, F.col("signature") == F.col("group")).select("group", "set", "n"))
+    members = met.join(groups, F.col("signature") == F.col("group")).select("group", "set", "n")
+    members = _stored(likely(members, sets, percent) if percent in BY_NEIGHBOURS else members)
 
     first = sets.groupBy("set").agg(F.min(F.struct("doc_id", "_text")).alias("at"))
     wanted = (members.select("set").distinct().join(first, "set")
@@ -231,33 +321,41 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
         yield list(found), list(found.values())
 
 
-def near_copies(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100, directly or in steps.
-
-    ``docs`` needs ``doc_id`` and ``text``.  Words are runs without ASCII white space, A-Z in lower case; a set holds the distinct
-    runs of ``width`` words, or all words as one if there are fewer.  Returns one row per input row: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` of its group.  Texts that are null or have no word are groups of their own.
-    """
+def _labelled(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """``doc_id``, ``_text``, ``n_shingles`` and ``label`` of each row; near copies have the same label, texts without words none."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, levels = Powers(), Levels(percent)
+        by_neighbours = percent in BY_NEIGHBOURS
         for batch in batches:
             for part in pieces(batch, "text"):
                 found = list(shingle_sets(part["text"], powers, width))
                 keys = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))], dtype=np.uint64)).view(np.int64)[0]) if len(s) else None for s in found]
-                given = [signatures(s, levels).view(np.int64) if len(s) else [] for s in found]
+                given = [(neighbour_signatures(s, percent) if by_neighbours else signatures(s, levels)).view(np.int64) if len(s) else [] for s in found]
+                bitmaps = [parities(s) if by_neighbours and len(s) else None for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), part["_text"], pa.array(map(len, found), pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array(given, pa.list_(pa.int64()))], ["doc_id", "_text", "n_shingles", "set", "signatures"])
+                     pa.array(given, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
+                    ["doc_id", "_text", "n_shingles", "set", "signatures", "parities"])
 
     path = new_output_dir(spark, "shingles")
-    docs.mapInArrow(run, "doc_id long, _text long, n_shingles long, set long, signatures array<long>").write.parquet(path)
+    (docs.mapInArrow(run, "doc_id long, _text long, n_shingles long, set long, signatures array<long>, parities binary")
+     .write.parquet(path))
     sets = spark.read.parquet(path)
     labels = connected_components(similar_links(docs, sets.filter("set is not null"), percent, width))
-    grouped = (sets.select("doc_id", "n_shingles", "set").join(labels, F.col("set") == F.col("v"), "left")
-               .select("doc_id", "n_shingles", F.coalesce("label", "set").alias("label")))
+    return (sets.select("doc_id", "_text", "n_shingles", "set").join(labels, F.col("set") == F.col("v"), "left")
+            .select("doc_id", "_text", "n_shingles", F.coalesce("label", "set").alias("label")))
+
+
+def near_copies(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100, directly or in steps.
+
+    ``docs`` needs ``doc_id`` and ``text``.  Words are runs without ASCII white space, A-Z in lower case; a set holds the distinct
+    runs of ``width`` words, or all words as one if there are fewer.  Returns one row per input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest ``doc_id`` of its group.  Texts that are null or have no word are groups of their own.
+    """
+    grouped = _labelled(docs.select("doc_id", "text", F.xxhash64("text").alias("_text")), percent, width).drop("_text")
     first = grouped.filter("label is not null").groupBy(F.col("label").alias("_label")).agg(F.min("doc_id").alias("_first"))
     return (grouped.join(first, F.col("label") == F.col("_label"), "left")
             .select("doc_id", "n_shingles", F.coalesce("_first", "doc_id").alias("component_id")))

@@ -92,6 +92,51 @@ def test_similar_sets_always_share_a_signature():
                 assert np.intersect1d(jaccardjoin.signatures(own, levels), jaccardjoin.signatures(other, levels)).size
 
 
+def test_sets_alike_by_four_fifths_share_neighbours_and_fit_by_parities():
+    draw = np.random.default_rng(1)
+    compared = 0
+    for size in (4, 5, 9, 16, 17, 40, 130, 250):
+        for _ in range(60):
+            own = np.unique(draw.integers(0, 2 ** 63, size, dtype=np.uint64))
+            gone, new = draw.integers(0, len(own) // 5 + 1), draw.integers(0, len(own) // 4 + 1)
+            other = np.unique(np.concatenate([draw.permutation(own)[gone:], draw.integers(0, 2 ** 63, new, dtype=np.uint64)]))
+            both = len(np.intersect1d(own, other))
+            if 100 * both >= 80 * (len(own) + len(other) - both) and both < max(len(own), len(other)):
+                compared += 1
+                assert np.intersect1d(*(jaccardjoin.neighbour_signatures(s, 80) for s in (own, other))).size
+                for pair in ((own, other), (other, own)):
+                    found = jaccardjoin.maybe_similar(np.array(list(map(len, pair))), [jaccardjoin.parities(s) for s in pair], 80)
+                    assert found[0] == found[1]
+    assert compared > 100
+    apart = [np.unique(draw.integers(0, 2 ** 63, 200, dtype=np.uint64)) for _ in range(9)]
+    assert len(set(jaccardjoin.maybe_similar(np.array(list(map(len, apart))), [jaccardjoin.parities(s) for s in apart], 80))) == 9
+
+
+def test_the_corpus_keeps_one_of_texts_alike_by_four_fifths(spark):
+    """Made-up texts: copies with some changed words, and texts that only share a passage."""
+    import corpus_pipeline
+    draw = random.Random(8)
+    texts, shared = [], [f"s{k}" for k in range(40)]
+    for _ in range(40):
+        base = [f"w{draw.randint(0, 10 ** 6)}" for _ in range(draw.choice([8, 30, 100, 300]))]
+        texts.append(base + shared * draw.randint(0, 1))
+        for _ in range(draw.randint(0, 3)):
+            copy = list(texts[-1])
+            for _ in range(draw.randint(1, 1 + len(copy) // 40)):
+                copy[draw.randrange(len(copy))] = f"x{draw.randint(0, 10 ** 6)}"
+            texts.append(copy)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    want = sorted(group.index(g) for g in set(group))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == want
+    assert len(want) < len(texts)
+
+
 def test_mix_meets_its_targets(docs, rows, nothing):
     found = mixing.mix_sources(docs).collect()
     size = collections.Counter()
