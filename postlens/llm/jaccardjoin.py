@@ -362,10 +362,17 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -
 
 
 def one_per_group(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
-    """``docs`` with all its columns, but of each group of near copies only the document with the smallest ``doc_id``.
+    """``docs`` with all its columns, but of each group of near copies only one row: the one with the smallest ``doc_id``.
 
-    Of rows that share that ``doc_id`` one stays.
+    Groups are made by text alone, so different texts stay whether they share a ``doc_id`` or have none, and so does every row
+    without a word.
     """
-    first = near_copies(docs, percent, width).select(F.col("component_id").alias("_first")).distinct()
-    return (docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"))
-            .join(first, F.col("_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["_id"]).select("doc.*"))
+    with_words = F.coalesce(F.col("text").rlike(r"[^\x09-\x0d ]"), F.lit(False))
+    worded = docs.filter(with_words)
+    labels = _labelled(worded.select("doc_id", "text", F.xxhash64("text").alias("_text")), percent, width)
+    first = (labels.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_text")).alias("at"))
+             .select(F.col("at.doc_id").alias("_first"), F.col("at._text").alias("_first_text")))
+    kept = (worded.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+            .join(first, F.col("_id").eqNullSafe(F.col("_first")) & (F.col("_text") == F.col("_first_text")), "left_semi")
+            .dropDuplicates(["_id", "_text"]).select("doc.*"))
+    return kept.unionByName(docs.filter(~with_words))

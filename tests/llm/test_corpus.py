@@ -137,6 +137,16 @@ def test_the_corpus_keeps_one_of_texts_alike_by_four_fifths(spark):
     assert len(want) < len(texts)
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    """Made-up rows: null and shared ids, a copy under a null id, a repeated row and texts without words."""
+    made = [(None, "one two three four"), (None, "five six seven eight"), (None, "nine ten"), (7, "red green blue"), (7, "salt and pepper"),
+            (8, "nine ten"), (9, "left right"), (9, "left right"), (None, None), (None, " "), (None, " ")]
+    kept = jaccardjoin.one_per_group(spark.createDataFrame(made, "doc_id long, text string").repartition(3))
+    want = [row for row in made if row != (None, "nine ten")]
+    want.remove((9, "left right"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_mix_meets_its_targets(docs, rows, nothing):
     found = mixing.mix_sources(docs).collect()
     size = collections.Counter()
