@@ -92,7 +92,7 @@ class Transducer:
         most = 1
         for pair, rank in self.ranks.items():
             left, right, token = pair >> 32, pair & 0xFFFFFFFF, self.made[rank]
-            beyond = self.sizes[right] + reach.get(right, 0)
+            beyond = self.sizes[right] + max(reach.get(right, 0), taken.get(right, 0))
             reach[token] = max(reach.get(token, 0), reach.get(right, 0), taken.get(right, 0),
                                reach.get(left, 0) - self.sizes[right])
             taken[left] = max(taken.get(left, 0), beyond)

@@ -192,6 +192,24 @@ def test_encoding_equals_the_tokenizers_library(docs, rows, nothing):
         assert list(encoder.transducer.stream(iter(word), block=3)) == encoder.transducer.merge(word)[0]
 
 
+def test_streamed_words_follow_chains_of_earlier_merges():
+    """Made-up merge lists; in the first, the end of "a" in "abcde" depends on "e"."""
+    draw, lists = random.Random(5), [[("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]]
+    for _ in range(3000):
+        tokens, merges = list("abcdef"), []
+        for _ in range(draw.randint(3, 14)):
+            pair = draw.choice(tokens), draw.choice(tokens)
+            if pair not in merges and len("".join(pair)) < 9:
+                merges.append(pair)
+                tokens.append("".join(pair))
+        lists.append(merges)
+    for merges in lists:
+        ids = {t: i for i, t in enumerate(sorted({*"abcdef", *map("".join, merges)}))}
+        transducer = bpe.Transducer(merges, ids, {i: len(t) for t, i in ids.items()})
+        word = [ids[c] for c in "abcde" * 5 + "".join(draw.choices("abcdef", k=100))]
+        assert list(transducer.stream(iter(word), block=1)) == transducer.merge(word)[0]
+
+
 def test_token_files_come_back_in_order(spark, docs, rows, nothing):
     from tokenizers import Tokenizer
     whole, start, want = Tokenizer.from_str(tokenizer_spec()), 0, []
