@@ -10,14 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm import bpe, mixing, pivotsearch, prefixforest, suffixdedup, tokenfiles
+from postlens.llm.alignment import align_tokens
 from postlens.llm.jaccardjoin import near_copies
 from postlens.llm.katz import score_texts
 from postlens.llm.language import identify_language
 from postlens.llm.quality import score_quality
+from postlens.llm.toxicity import score_toxicity
 from postlens.session import ship_library_code
 from postlens.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def tokenizer_spec(path: str | None = None) -> str:
@@ -26,6 +30,13 @@ def tokenizer_spec(path: str | None = None) -> str:
         return file.read()
 
 
+def tokenizer_pair(folder: str | None = None) -> tuple[str, bytes]:
+    """Content of the byte-level tokenizer's file and of the sentencepiece model, by default from the folder TOKENIZER_DIR names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_TOKENIZER), encoding="utf-8") as pairs, open(os.path.join(folder, PIECE_TOKENIZER), "rb") as pieces:
+        return pairs.read(), pieces.read()
+
+
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     ship_library_code()
     return read_table(spark, base_dir, name)
@@ -80,3 +91,13 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """About the twenty nearest vectors of every twentieth vector."""
     return prefixforest.approximate_neighbours(_table(spark, base_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones."""
+    return score_toxicity(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align the tokens of every document under a byte-level and a sentencepiece tokenizer."""
+    return align_tokens(_table(spark, base_dir, "documents"), *tokenizer_pair())

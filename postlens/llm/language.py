@@ -150,7 +150,8 @@ def identify_language(docs: DataFrame, folds: int = 3, held_out: int = 1, sample
     """
     known = docs.filter((fold(F.col("doc_id"), folds) != held_out) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     frequency, texts = document_frequencies(known)
-    model = train(training_sample(known, "lang", sample_rows), np.log((1 + texts) / (1 + frequency)) + 1)
+    sample = training_sample(known, known.select("doc_id", F.col("lang").alias("label")), sample_rows)
+    model = train(sample, np.log((1 + texts) / (1 + frequency)) + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

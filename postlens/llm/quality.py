@@ -151,9 +151,8 @@ def train(sample: Sequence[tuple[str, int]], updates: int = 750, batch: int = 32
 
 
 def fitted(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, sample_rows: int) -> ByteNet:
-    known = (docs.filter(fold(F.col("doc_id"), folds) != held_out).select("doc_id", "text")
-             .join(labels.select("doc_id", F.col("quality").alias("_label")), "doc_id"))
-    return train(training_sample(known, "_label", sample_rows))
+    known = labels.filter(fold(F.col("doc_id"), folds) != held_out).select("doc_id", F.col("quality").alias("label"))
+    return train(training_sample(docs, known, sample_rows))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
