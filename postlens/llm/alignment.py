@@ -1,8 +1,8 @@
 """Which tokens of two tokenizers cover the same bytes of a text.
 
 A document's two token streams are merged in lockstep with those of its whole batch: a state vector holds every document's place in
-both streams, each step moves all of them past the token that ends first, and finished documents leave the vector.  Where
-two tokens end at the same byte, the streams are cut; the tokens between two cuts are linked, each of one side with each of the other.
+both streams, each step moves all of them past the token that ends first, and finished documents leave the vector.  Long documents
+take part in several stretches at once.  Where two tokens end at the same byte, the streams are cut; the tokens between two cuts are linked, each of one side with each of the other.
 
 How often a pair of ids is linked is counted over the corpus.  Documents stay together in chunks of a few megabytes, each with the list of
 its different pairs, so a pair is sent once for each chunk and not once for each document.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from postlens.llm.textbytes import pieces
 from postlens.session import new_output_dir
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
+STRETCH = 1 << 11
 _PAIR = 1 << 32
 
 
@@ -78,28 +80,39 @@ class Pieces:
         return self.tokenizer.encode(texts, num_threads=1)
 
 
-def lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, first_b: np.ndarray) -> np.ndarray:
-    """The groups of tokens between two cuts, in order: document, start and end among A's tokens, start and end among B's.
+def stretches(ends_a: np.ndarray, ends_b: np.ndarray, begin_a: np.ndarray, begin_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where to start in both streams: at each document, and within long ones at the first cut after every ``STRETCH`` bytes."""
+    place = np.arange(STRETCH, ends_a[-1], STRETCH) if len(ends_a) else np.zeros(0, dtype=np.int64)
+    a, b = np.searchsorted(ends_a, place), np.searchsorted(ends_b, place)
+    while len(open_ := np.flatnonzero(ends_a[a] != ends_b[b])):
+        end_a, end_b = ends_a[a[open_]], ends_b[b[open_]]
+        a[open_] += end_a < end_b
+        b[open_] += end_b < end_a
+    a, first = np.unique(np.append(begin_a, a + 1), return_index=True)
+    return a, np.append(begin_b, b + 1)[first]
 
-    ``ends_a`` and ``ends_b`` are the byte ends of all tokens, document by document, and ``first_a`` and ``first_b`` the places where
-    documents begin (one more than there are documents).  Both sides of a document cover the same bytes.
+
+def lockstep(ends_a: np.ndarray, ends_b: np.ndarray, begin_a: np.ndarray, begin_b: np.ndarray) -> np.ndarray:
+    """The groups of tokens between two cuts, in order: start and end among A's tokens, start and end among B's.
+
+    ``ends_a`` and ``ends_b`` say where all tokens of the batch end, in bytes from its start; ``begin_a`` and ``begin_b`` are the places of the
+    documents' first tokens, and the number of tokens.
     """
-    doc = np.flatnonzero(np.diff(first_a))
-    a, b, last = first_a[doc], first_b[doc], first_a[doc + 1]
-    from_a, from_b = a.copy(), b.copy()
-    cuts = [np.zeros((5, 0), dtype=np.int64)]
-    while len(doc):
+    a, b = stretches(ends_a, ends_b, begin_a, begin_b)
+    a, b, last = a[:-1], b[:-1], a[1:]
+    from_a, from_b = a, b
+    cuts = [np.zeros((4, 0), dtype=np.int64)]
+    while len(a):
         end_a, end_b = ends_a[a], ends_b[b]
         a, b = a + (end_a <= end_b), b + (end_b <= end_a)
-        cut = np.flatnonzero(end_a == end_b)
-        if len(cut):
-            cuts.append(np.stack([doc[cut], from_a[cut], a[cut], from_b[cut], b[cut]]))
-            from_a[cut], from_b[cut] = a[cut], b[cut]
-            left = a < last
-            if not left.all():
-                doc, a, b, last, from_a, from_b = (x[left] for x in (doc, a, b, last, from_a, from_b))
+        cut = end_a == end_b
+        cuts.append(np.stack([from_a, a, from_b, b])[:, cut])
+        from_a, from_b = np.where(cut, a, from_a), np.where(cut, b, from_b)
+        left = a < last
+        if not left.all():
+            a, b, last, from_a, from_b = (x[left] for x in (a, b, last, from_a, from_b))
     found = np.concatenate(cuts, axis=1)
-    return found[:, np.argsort(found[1], kind="stable")]
+    return found[:, np.argsort(found[0], kind="stable")]
 
 
 def spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,12 +134,11 @@ def aligned(texts: list[str | None], first: BytePairs, second: Pieces) -> dict[s
     same = [all(b"".join(map(words.bytes.__getitem__, tokens[i])) == text for tokens, words in coded) if text else False for i, text in enumerate(whole)]
     for tokens, words in coded:
         count = np.array([len(t) if ok else 0 for t, ok in zip(tokens, same)], dtype=np.int64)
-        ids = np.fromiter((i for t, ok in zip(tokens, same) if ok for i in t), dtype=np.int64, count=int(count.sum()))
-        total = np.append(0, np.cumsum(words.size[ids]))
-        begin = np.append(0, np.cumsum(count))
-        sides.append((ids, total[1:] - np.repeat(total[begin[:-1]], count), begin, count))
+        ids = np.fromiter(chain.from_iterable(compress(tokens, same)), dtype=np.int64, count=int(count.sum()))
+        sides.append((ids, np.cumsum(words.size[ids]), np.append(0, np.cumsum(count)), count))
     (ids_a, ends_a, begin_a, n_a), (ids_b, ends_b, begin_b, n_b) = sides
-    doc, a0, a1, b0, b1 = lockstep(ends_a, begin_a, ends_b, begin_b)
+    a0, a1, b0, b1 = lockstep(ends_a, ends_b, begin_a, begin_b)
+    doc = np.searchsorted(begin_a, a0, side="right") - 1
 
     # written group by group: A's ids, a bar, B's ids, a semicolon
     size_a, size_b = a1 - a0, b1 - b0
