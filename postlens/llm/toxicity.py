@@ -19,9 +19,9 @@ from postlens.llm.classifying import fold, training_sample
 from postlens.llm.textbytes import LOWER, Hashed, Powers, flat, mix, pieces, words
 
 #: Most labelled texts, and most unlabelled ones, that the model learns from.
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 4_000
 #: Lengths in bytes of the word beginnings that serve as patterns.
-STEMS = (3, 4, 5, 6, 7)
+STEMS = (4, 5, 6, 7)
 #: Most voters, and most terms that the classifier looks at.
 VOTERS = 600
 FEATURES = 1_000
@@ -53,7 +53,7 @@ def terms(texts: pa.Array, powers: Powers) -> Iterator[tuple[np.ndarray, np.ndar
 
 def term_table(texts: Sequence[str], powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The terms that at least three of the texts hold, and for each (text, position of its term) the density."""
-    rows, found, dense = [], [], []
+    found = []
     for at in range(0, len(texts), 200):
         parts = list(terms(pa.array(texts[at:at + 200]), powers))
         if parts:
@@ -62,15 +62,19 @@ def term_table(texts: Sequence[str], powers: Powers) -> tuple[np.ndarray, np.nda
             order = np.lexsort((key, text))
             key, text = key[order], text[order]
             new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])))
-            found.append(key[new])
-            rows.append(text[new] + at)
-            dense.append(density(np.diff(np.append(new, len(key))), n_words[text[new]]))
+            dense = density(np.diff(np.append(new, len(key))), n_words[text[new]])
+            found.append((key[new], (text[new] + at).astype(np.int32), dense.astype(np.float32)))
     if not found:
         return np.zeros(0, dtype=np.uint64), *np.zeros((2, 0), dtype=np.int64), np.zeros(0)
-    names, column, texts_with = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-    often = texts_with >= 3
-    kept = often[column]
-    return names[often], np.concatenate(rows)[kept], (np.cumsum(often) - 1)[column[kept]], np.concatenate(dense)[kept]
+    names = np.concatenate([key for key, *_ in found])
+    names.sort()
+    names = np.unique(names[2:][names[2:] == names[:-2]])
+    out = []
+    for key, text, dense in found if len(names) else ():
+        column = np.minimum(np.searchsorted(names, key), len(names) - 1).astype(np.int32)
+        kept = names[column] == key
+        out.append((text[kept], column[kept], dense[kept]))
+    return names, *(map(np.concatenate, zip(*out)) if out else np.zeros((3, 0), dtype=np.int64))
 
 
 def evidence(rows: np.ndarray, columns: np.ndarray, n: int, toxic: np.ndarray, known: np.ndarray) -> np.ndarray:
