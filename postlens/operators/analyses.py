@@ -83,7 +83,7 @@ def category_performance(det: DataFrame) -> DataFrame:
     per = (det.groupBy("image_category")
            .agg(F.count(F.lit(1)).alias("image_count"), F.avg("views").cast("double").alias("avg_views"),
                 F.avg("forwards").cast("double").alias("avg_forwards"),
-                F.avg("confidence_score").cast("double").alias("avg_confidence")))
+                F.avg(F.col("confidence_score").cast("double")).alias("avg_confidence")))
     return (_ranked(per, [F.col("avg_views").desc_nulls_last(), F.col("image_category").asc_nulls_last()])
             .select("rank", "image_category", "image_count", "avg_views", "avg_forwards", "avg_confidence")
             .orderBy("rank"))

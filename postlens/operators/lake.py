@@ -182,6 +182,20 @@ def ingest_stats(posts: DataFrame, existing_keys: DataFrame, since: dt.datetime)
     return per_channel.unionByName(total)
 
 
+def file_load_stats(lake_status: DataFrame) -> DataFrame:
+    """Files read and skipped, records loaded and rejected, straight from the files: one pass that stores no text.
+
+    A bad file or an empty array gives one row without a position.
+    """
+    records = lake_status.select("file_path", "written_at", F.col("elements").isNull().alias("bad"),
+                                 F.posexplode_outer("elements").alias("position", "element")).withColumn("record", F.lit(None).cast("string"))
+    parsed = parse_lake_records(records, keep=("bad",))
+    held = F.col("position").isNotNull()
+    return parsed.agg(F.count_if(F.coalesce(F.col("position"), F.lit(0)) == 0).alias("files_processed"), F.count_if("bad").alias("bad_files"),
+                      F.count_if(held & F.col("reason").isNull()).alias("messages_loaded"),
+                      F.count_if(held & F.col("reason").isNotNull()).alias("rejected"))
+
+
 def load_stats(lake_status: DataFrame, parsed: DataFrame) -> DataFrame:
     """Files read, files skipped as bad, records loaded and records rejected."""
     files = lake_status.agg(F.count(F.lit(1)).alias("files_processed"),

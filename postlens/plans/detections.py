@@ -2,64 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import analyses as an
-from postlens.operators import detections as dt_ops
 from postlens.operators import reports as rp
-from postlens.operators import warehouse as wh
-from postlens.plans.warehouse import MessageWarehouse
-
-
-@dataclass
-class DetectionWarehouse(MessageWarehouse):
-    """Message warehouse plus the raw detection table and the detection fact."""
-
-    @cached_property
-    def detection_rows(self) -> DataFrame:
-        return dt_ops.clean_detection_rows(self.table("detection_csv"))
-
-    @cached_property
-    def raw_detections(self) -> DataFrame:
-        kept = self.detection_rows.filter(F.col("keep")).drop("keep")
-        return dt_ops.detections_upsert(kept, self.run_time)
-
-    @cached_property
-    def detections(self) -> DataFrame:
-        return wh.fct_image_detections(self.raw_detections, self.facts)
-
-    @cached_property
-    def detections_named(self) -> DataFrame:
-        return wh.with_channel_names(self.detections, self.channels)
+from postlens.operators import trends
+from postlens.plans.published import opened
+from postlens.plans.warehouse import DetectionWarehouse
 
 
 def fct_image_detections(spark: SparkSession, base_dir: str) -> DataFrame:
     """The image detection fact built from the detection CSV rows."""
-    return DetectionWarehouse(spark, base_dir).detections
+    return opened(spark, base_dir).detections
 
 
 def visual_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline numbers of the visual content report."""
-    return rp.visual_totals(DetectionWarehouse(spark, base_dir).detections)
+    return rp.visual_totals(opened(spark, base_dir).detections)
 
 
 def visual_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Images per image category."""
-    return rp.visual_category_counts(DetectionWarehouse(spark, base_dir).detections)
+    return rp.visual_category_counts(opened(spark, base_dir).detections)
 
 
 def top_detected_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent top classes."""
-    return rp.top_detected_classes(DetectionWarehouse(spark, base_dir).detections)
+    return rp.top_detected_classes(opened(spark, base_dir).detections)
 
 
 def engagement_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean views and forwards per image category."""
-    return rp.engagement_by_category(DetectionWarehouse(spark, base_dir).detections)
+    return rp.engagement_by_category(opened(spark, base_dir).detections)
 
 
 def visual_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +42,7 @@ def visual_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Its four parts read one checkpointed detection fact.
     """
-    w = DetectionWarehouse(spark, base_dir)
+    w = opened(spark, base_dir)
     from postlens.session import work_root
     work_root(spark)
     return rp.visual_report(w.detections.checkpoint())
@@ -75,28 +50,28 @@ def visual_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def channel_visual_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Images analysed and category counts per channel."""
-    return an.channel_visual_profile(DetectionWarehouse(spark, base_dir).detections_named)
+    return an.channel_visual_profile(opened(spark, base_dir).detections_named)
 
 
 def category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and mean views, forwards and confidence per image category."""
-    return an.category_performance(DetectionWarehouse(spark, base_dir).detections)
+    return an.category_performance(opened(spark, base_dir).detections)
 
 
 def confident_detections(spark: SparkSession, base_dir: str, min_conf: float = 0.7,
                          limit: int = 20) -> DataFrame:
     """Most frequent channel and class pairs among confident detections."""
-    return an.confident_detections(DetectionWarehouse(spark, base_dir).detections_named, min_conf, limit)
+    return an.confident_detections(opened(spark, base_dir).detections_named, min_conf, limit)
 
 
 def channel_visual_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per channel and image category: images and mean views and forwards."""
-    return an.channel_visual_engagement(DetectionWarehouse(spark, base_dir).detections_named)
+    return an.channel_visual_engagement(opened(spark, base_dir).detections_named)
 
 
 def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the raw message table and of both facts."""
-    w = DetectionWarehouse(spark, base_dir).materialized()
+    w = DetectionWarehouse(spark, base_dir).materialized(text=False)
     return an.layer_row_counts(w.raw, w.facts, w.detections)
 
 
@@ -111,3 +86,9 @@ def unlinked_detections(spark: SparkSession, base_dir: str) -> DataFrame:
                .when(F.col("has_image").isNull(), "no_message")
                .when(~F.col("has_image"), "no_image"))
     return matched.select("message_id", "channel_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def engagement_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement by channel, month and image category with every subtotal."""
+    w = opened(spark, base_dir)
+    return trends.engagement_rollup(w.facts_named, w.detections, w.dates)

@@ -44,9 +44,7 @@ def messages_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What one lake load did: files read and skipped, records loaded and rejected."""
-    w = MessageWarehouse(spark, base_dir)
-    status = lake_src.lake_file_status(w.table("lake_files"))
-    return lk.load_stats(status, w.parsed)
+    return lk.file_load_stats(lake_src.lake_file_status(MessageWarehouse(spark, base_dir).table("lake_files")))
 
 
 def channel_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,9 +110,10 @@ def lake_merge(spark: SparkSession, base_dir: str, run_date: dt.date = AS_OF) ->
     The day and folder partitions that the batch touches are written to a new location.
     """
     from postlens.session import new_output_dir
+    from postlens.sources.store import write_table
     w = MessageWarehouse(spark, base_dir)
-    batch = export_lines(w, run_date)
-    merged = lk.lake_merge(lk.existing_lake_records(w.parsed), batch)
+    batch = write_table(export_lines(w, run_date), "lake_batch")
+    merged = write_table(lk.lake_merge(lk.existing_lake_records(w.parsed), batch), "lake_merge")
     write_lake_lines(lk.touched_partitions(merged, batch), new_output_dir(spark, "lake"), new_lake=True)
     return merged.drop("line", *lk.FILE_ORDER)
 

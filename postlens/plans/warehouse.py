@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators import detections as dt_ops
 from postlens.operators import messages as msg
 from postlens.operators import warehouse as wh
 from postlens.plans.defaults import RUN_TIME
@@ -35,16 +36,18 @@ class MessageWarehouse:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def materialized(self) -> "MessageWarehouse":
+    def materialized(self, text: bool = True) -> "MessageWarehouse":
         """Checkpoint the raw message table so that every later part starts from it.
 
         For jobs that use the warehouse in several branches or actions: the
         lake parse and the upsert then run once.  The checkpoint goes to the
         shared checkpoint folder, so it survives the loss of executors.
+        Jobs that only count leave the ``text`` out.
         """
         from postlens.session import work_root
         work_root(self.spark)
-        self.__dict__["raw"] = self.raw.checkpoint()
+        raw = self.raw if text else self.raw.withColumn("message_text", F.lit(""))
+        self.__dict__["raw"] = raw.checkpoint()
         return self
 
     @cached_property
@@ -95,6 +98,27 @@ class MessageWarehouse:
         return self.facts_named.select(*wh.FACT_COLUMNS)
 
 
+class DetectionWarehouse(MessageWarehouse):
+    """Message warehouse plus the raw detection table and the detection fact."""
+
+    @cached_property
+    def detection_rows(self) -> DataFrame:
+        return dt_ops.clean_detection_rows(self.table("detection_csv"))
+
+    @cached_property
+    def raw_detections(self) -> DataFrame:
+        kept = self.detection_rows.filter(F.col("keep")).drop("keep")
+        return dt_ops.detections_upsert(kept, self.run_time)
+
+    @cached_property
+    def detections(self) -> DataFrame:
+        return wh.fct_image_detections(self.raw_detections, self.facts)
+
+    @cached_property
+    def detections_named(self) -> DataFrame:
+        return wh.with_channel_names(self.detections, self.channels)
+
+
 def stg_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging rows of the raw message table built from the lake and the export."""
     return MessageWarehouse(spark, base_dir).stg

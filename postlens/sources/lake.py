@@ -16,14 +16,15 @@ JSON_WHITE_SPACE = " \t\r\n"
 
 
 def _array_elements(body: Column) -> Column:
-    """The elements of a JSON array as texts, or null if the body is anything else.
+    """The elements of a JSON array as variants, or null if the body is anything else.
 
-    Elements are split off first and parsed one by one later, so the size of a file is not bounded by
-    that of one parsed value.  The parser stops after the first complete value; inside a frame it has to read
-    on, and text after the array makes the frame invalid or gives it a second element.
+    Each element is a value of its own, so the size of a file is not bounded by that of one parsed value.  The parser stops
+    after the first complete value; inside a frame it has to read on, and text after the array makes the frame
+    invalid or gives it a second element.  Single quotes and NaN are no JSON.
     """
     core = F.trim(body, F.lit(JSON_WHITE_SPACE))
-    framed = F.from_json(F.concat(F.lit('{"a":['), core, F.lit("]}")), "a array<array<string>>").getField("a")
+    framed = F.from_json(F.concat(F.lit('{"a":['), core, F.lit("]}")), "a array<array<variant>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}).getField("a")
     return F.when(core.startswith("[") & core.endswith("]") & (F.size(framed) == 1), F.element_at(framed, 1))
 
 
@@ -53,7 +54,7 @@ def read_lake_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_file_status(lake_files: DataFrame) -> DataFrame:
-    """Per lake file (path ending in '.json'): its records as JSON texts, or null when bad.
+    """Per lake file (path ending in '.json'): its records as variants, or null when bad.
 
     A file is bad when its text is not valid JSON (truncated, empty) or its top
     level is not an array; bad files are kept here so they can be counted.
@@ -70,10 +71,8 @@ def lake_scan(lake_files: DataFrame) -> DataFrame:
     field, unknown and wrongly typed ones included.
     """
     status = lake_file_status(lake_files).filter(F.col("elements").isNotNull())
-    exploded = status.select("file_path", "written_at", F.posexplode("elements").alias("position", "text"))
-    # an element that is a plain string has lost its quotes
-    parsed = F.coalesce(F.try_parse_json("text"), F.col("text").cast("variant"))
-    return exploded.select("file_path", "written_at", "position", parsed.alias("element")).withColumn("record", F.to_json("element"))
+    return (status.select("file_path", "written_at", F.posexplode("elements").alias("position", "element"))
+            .withColumn("record", F.to_json("element")))
 
 
 def file_day_and_folder(file_path: Column) -> tuple[Column, Column]:
