@@ -130,8 +130,8 @@ def aligned(texts: list[str | None], first: BytePairs, second: Pieces) -> dict[s
     sides = []
     given = [t or "" for t in texts]
     coded = [(tokens, side.vocabulary) for side in (first, second) for tokens in [side.encode(given)]]
-    whole = [(" " + t).encode() if t else None for t in given]
-    same = [all(b"".join(map(words.bytes.__getitem__, tokens[i])) == text for tokens, words in coded) if text else False for i, text in enumerate(whole)]
+    # byte-level tokens always give back the bytes they were made from; pieces may not
+    same = [bool(t) and b"".join(map(second.vocabulary.bytes.__getitem__, tokens)) == (" " + t).encode() for t, tokens in zip(given, coded[1][0])]
     for tokens, words in coded:
         count = np.array([len(t) if ok else 0 for t, ok in zip(tokens, same)], dtype=np.int64)
         ids = np.fromiter(chain.from_iterable(compress(tokens, same)), dtype=np.int64, count=int(count.sum()))
