@@ -225,7 +225,7 @@ def compared(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
              .select(F.col("set").alias("_set"), F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, found in _groups(batches):
+        for keys, found in _likely_groups(_groups(batches), percent):
             if links := SignatureTree(found, percent).join():
                 yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in side], pa.int64()) for side in zip(*links)], ["a", "b"])
 
@@ -321,19 +321,32 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
         yield list(found), list(found.values())
 
 
+def _likely_groups(groups: Iterator[tuple[list[int], list[np.ndarray]]], percent: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Groups cut into sets that may be similar, so that no tree spans unlike sets, which have few tokens in common."""
+    for keys, found in groups:
+        component = maybe_similar(np.array(list(map(len, found))), [parities(s >> np.uint64(16)) for s in found], percent)
+        order = np.argsort(component, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(component[order])) + 1):
+            if len(part) > 1:
+                yield [keys[i] for i in part], [found[i] for i in part]
+
+
 def _labelled(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """``doc_id``, ``_text``, ``n_shingles`` and ``label`` of each row; near copies have the same label, texts without words none."""
     spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, levels = Powers(), Levels(percent)
+        powers, levels, seen = Powers(), Levels(percent), {None}
         by_neighbours = percent in BY_NEIGHBOURS
         for batch in batches:
             for part in pieces(batch, "text"):
                 found = list(shingle_sets(part["text"], powers, width))
                 keys = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))], dtype=np.uint64)).view(np.int64)[0]) if len(s) else None for s in found]
-                given = [(neighbour_signatures(s, percent) if by_neighbours else signatures(s, levels)).view(np.int64) if len(s) else [] for s in found]
-                bitmaps = [parities(s) if by_neighbours and len(s) else None for s in found]
+                # one row of each set is enough to find its partners
+                new = [key not in seen and not seen.add(key) for key in keys]
+                given = [(neighbour_signatures(s, percent) if by_neighbours else signatures(s, levels)).view(np.int64) if first else []
+                         for s, first in zip(found, new)]
+                bitmaps = [parities(s) if by_neighbours and first else None for s, first in zip(found, new)]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), part["_text"], pa.array(map(len, found), pa.int64()), pa.array(keys, pa.int64()),
                      pa.array(given, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],

@@ -51,6 +51,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
                     F.least("_cap", F.coalesce(F.col("_common") * F.col("_weight"), F.col("_cap"))).alias("target")))
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE,
                 max_repeats: float = MAX_REPEATS, seed: int = 17) -> DataFrame:
     """How often each document enters a mix whose sources meet target sizes in words.
@@ -67,8 +71,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     ``target``, ``copies`` and ``taken`` (``size * copies``).  A null source is a source of its own.
     Rows that repeat a ``doc_id`` draw alike if their text is the same.  Same input, same mix.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                       F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text")).alias("_draw"))
+    return _mixed(docs, weights, share, max_repeats, seed).select("doc_id", "size", "source_size", "target", "copies",
+                                                                  (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = TOTAL_SHARE, max_repeats: float = MAX_REPEATS,
+           seed: int = 17) -> DataFrame:
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _draw(seed).alias("_draw"))
     rows = rows.withColumn("_bin", F.shiftrightunsigned("_draw", 64 - 12).cast("int"))
     bins = rows.groupBy("source", "_bin").agg(F.sum("size").alias("_words"))
     targets = source_targets(bins.groupBy("source").agg(F.sum("_words").alias("source_size")),
@@ -86,17 +95,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
               .rowsBetween(Window.unboundedPreceding, -1))
     reached = F.col("_before") + F.coalesce(F.sum("size").over(in_bin), F.lit(0))
     # a document is drawn if more of it lies before the target than beyond
-    return (placed.withColumn("copies", (F.col("_whole") + F.when(reached + F.col("size") / 2 <= F.col("_extra"), 1)
-                                         .otherwise(0)).cast("long"))
-            .select("doc_id", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+    return placed.withColumn("copies", (F.col("_whole") + F.when(reached + F.col("size") / 2 <= F.col("_extra"), 1).otherwise(0)).cast("long"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """The mix itself: every column of ``docs``, each document as often as the mix takes it.
 
-    ``doc_id`` must be unique here, as it brings the copies back to their texts.
+    Copies find their texts by id, text and source, so different texts may share an id or have none.  Rows that agree in all three are taken
+    alike.  Null and empty texts hold no words: they are taken as often as the whole part of their source's rate says.
     """
-    copies = mix_sources(docs, **options).select(F.col("doc_id").alias("_id"), "copies").filter("copies > 0")
-    return (docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("_id")))
-            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
+    copies = (_mixed(docs, seed=seed, **options).groupBy(F.col("_draw").alias("_row"), F.col("source").alias("_source"))
+              .agg(F.max("copies").alias("_copies")).filter("_copies > 0"))
+    return (docs.select(F.struct("*").alias("doc"), _draw(seed).alias("_own"))
+            .join(copies, (F.col("_own") == F.col("_row")) & F.col("doc.source").eqNullSafe(F.col("_source")))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*"))

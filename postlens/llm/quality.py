@@ -178,8 +178,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
 
 def good_documents(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
                    accept: float = ACCEPT, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose score by ``score_quality`` is at least ``accept``."""
+    """The rows of ``docs``, with all their columns, whose score by ``score_quality`` is at least ``accept``.
+
+    Null texts are judged as empty ones, repeated rows alike.  Without labels to learn from, all rows stay.
+    """
     net = fitted(docs, labels, folds, held_out, sample_rows)
+    if not net.pairs:
+        return docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ Python loop over their characters.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,15 +54,25 @@ class Powers:
 
 
 class Hashed:
-    """Prefix hashes of a byte array; ``spans`` gives the hash of each ``[start, end)``."""
+    """Prefix hashes of a byte array; ``spans`` gives the hash of each ``[start, end)``.
+
+    Modulo a power of two, some long strings have equal polynomial hashes whatever the base is, so spans of ``LONG``
+    bytes and more get a cryptographic hash instead.
+    """
+
+    LONG = 1024
 
     def __init__(self, data: np.ndarray, powers: Powers) -> None:
+        self.data = data
         up, self.down = powers.upto(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_CODES[data] * up[:len(data)], out=self.sums[1:])
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self.sums[end] - self.sums[start]) * self.down[start]
+        found = (self.sums[end] - self.sums[start]) * self.down[start]
+        for i in np.flatnonzero(end - start >= self.LONG):
+            found[i] = int.from_bytes(hashlib.blake2b(self.data[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")
+        return found
 
 
 def flat(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -270,3 +270,59 @@ def test_vector_searches(spark):
     hits = [len(near[q] & set(sorted((i for i in range(600) if i != q), key=lambda i: -exact[q] @ exact[i])[:20])) / 20 for q in range(0, 600, 20)]
     assert np.mean(hits) >= 0.9
     assert pivotsearch.exact_top_k(table.limit(0)).count() == prefixforest.approximate_neighbours(table.limit(0)).count() == 0
+
+
+def twins():
+    """Two different words of 2,048 letters whose polynomial hashes modulo 2**64 agree for every base."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_words_with_equal_polynomial_hashes_stay_apart(spark):
+    from tokenizers import Tokenizer
+    rows = list(enumerate(twins()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.component_id for r in jaccardjoin.near_copies(docs).collect()} == {0, 1}
+    whole = Tokenizer.from_str(tokenizer_spec())
+    want = [zlib.crc32(np.array(whole.encode(t, add_special_tokens=False).ids + [2], dtype="<u4").tobytes()) for _, t in rows]
+    found = tokenfiles.read_tokens(spark.read.parquet(tokenfiles.write_tokens(docs, tokenizer_spec()))).orderBy("doc_id").collect()
+    assert [r.ids_crc32 for r in found] == want
+    training = [i for i in range(20) if zlib.crc32(str(i).encode()) % 7 != 2][:3]
+    made = spark.createDataFrame([(training[0], rows[0][1]), (training[1], rows[0][1]), (training[2], rows[1][1])], "doc_id long, text string")
+    scores = {r.doc_id: r.base_score for r in katz.score_texts(made).collect()}
+    # of six tokens, the first word is two, the second one, the end three
+    assert abs(scores[training[0]] - np.log10(3 / 10 * 4 / 10)) < 1e-9 and abs(scores[training[2]] - np.log10(2 / 10 * 4 / 10)) < 1e-9
+
+
+def test_mix_of_shared_and_missing_ids(spark):
+    """Made-up rows: a third id for three texts, three rows without an id, and a repeated row."""
+    made = [(1, "a b c", "x"), (1, "d e f", "x"), (1, "g h", "y"), (None, "i j", "y"), (None, "k l", None), (None, None, "x"), (2, "m n o", "y"), (3, "p q", "x"), (3, "p q", "x")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    found = collections.Counter(map(tuple, mixing.mixed_documents(docs).collect()))
+    assert set(found) <= set(made) and max(found.values()) <= 4
+    wanted = sum(r.copies for r in mixing.mix_sources(docs).collect())
+    assert abs(sum(found.values()) - wanted) <= 1
+
+
+def test_the_neighbours_of_one_common_line_are_not_linked(spark):
+    """Made-up texts: 1,200 unlike ones with one line in common, and a near copy of the first."""
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randint(0, 9 ** 9)}" for _ in range(21)) + " this line stands in every one of these texts" for _ in range(1200)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in jaccardjoin.near_copies(docs, 80, 5).collect()}
+    assert found.pop(1200) == 0 and all(a == b for a, b in found.items())
+
+
+def test_all_stages_run_on_odd_rows(spark, docs):
+    import corpus_pipeline
+    from pyspark.sql import functions as F
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    rows = quality.good_documents(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert rows.count() == docs.count()
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        rows = stage(spark, rows, "")
+        assert rows.columns == docs.columns
+    assert corpus_pipeline.encode(spark, rows, "").count() == rows.count() > 0
