@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from postlens.operators import analyses as an
 from postlens.operators import approx as ap
+from postlens.operators import influence as inf
 from postlens.operators import patterns as pt
 from postlens.operators import reports as rp
+from postlens.operators import summaries as sm
 from postlens.operators import trends
 from postlens.functions.text import qualifying_terms
 from postlens.plans.defaults import AS_OF
 from postlens.plans.published import opened
 from postlens.plans.warehouse import MessageWarehouse
-from postlens.session import ship_library_code
+from postlens.session import new_output_dir, ship_library_code
 
 
 def channel_month_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,6 +60,23 @@ def copied_post_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return pt.copied_post_groups(MessageWarehouse(spark, base_dir).stg)
 
 
+def repost_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channels that copy or are copied, with their influence: a copy by an influential channel counts for more."""
+    return inf.repost_influence(inf.copied_texts(MessageWarehouse(spark, base_dir).stg))
+
+
+def daily_sketches(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Posts and estimated distinct terms of the last 28 days, for each channel and for all, from stored daily summaries.
+
+    Summaries that ``root`` already holds are brought up to date; only days that changed are summarized again.
+    """
+    w = opened(spark, base_dir)
+    posts = w.facts_named.join(F.broadcast(w.dates.select("date_key", "full_date")), "date_key")
+    root = root or new_output_dir(spark, "summaries")
+    sm.refresh_summaries(posts.select("channel_name", "full_date", "message_id", "message_text"), root)
+    return sm.trailing_variety(sm.stored_summaries(spark, root))
+
+
 def channel_term_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each channel's posts that mention each of the top terms."""
     facts = opened(spark, base_dir).facts_named
