@@ -65,6 +65,8 @@ def blocks_of(data: np.ndarray, offsets: np.ndarray, powers: Powers, length: int
 class SuffixOrder:
     """Mergesort of suffixes within groups, all groups and runs at once, compared over ``length`` bytes."""
 
+    TOGETHER = 1 << 16
+
     def __init__(self, data: np.ndarray, powers: Powers, length: int = LENGTH) -> None:
         self.data, self.hashed, self.length = data, Hashed(data, powers), length
 
@@ -112,12 +114,22 @@ class SuffixOrder:
         return order
 
     def repeated(self, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """The suffixes whose first ``length`` bytes another suffix of the same group has too."""
+        """The suffixes whose first ``length`` bytes another suffix of the same group has too.
+
+        Groups are sorted ``TOGETHER`` suffixes at a time; only a larger group takes more memory.
+        """
         by_group = np.argsort(group, kind="stable")
-        edges = np.flatnonzero(np.diff(group[by_group], prepend=-1))
-        sizes = np.diff(np.append(edges, len(group)))
-        begin = np.repeat(edges, sizes)
-        order = self.sort(suffixes[by_group], begin, begin + np.repeat(sizes, sizes))
+        edges = np.append(np.flatnonzero(np.diff(group[by_group], prepend=-1)), len(group))
+        cuts = np.unique(edges[np.searchsorted(edges, np.append(np.arange(0, len(group), self.TOGETHER), len(group)))])
+        found = [self._repeated(suffixes[by_group[first:last]], edges[(edges >= first) & (edges <= last)] - first)
+                 for first, last in zip(cuts[:-1], cuts[1:])]
+        return np.sort(np.concatenate(found)) if found else suffixes[:0]
+
+    def _repeated(self, suffixes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """As ``repeated``, for suffixes that stand group by group; ``edges`` are the bounds of the groups."""
+        sizes = np.diff(edges)
+        begin = np.repeat(edges[:-1], sizes)
+        order = self.sort(suffixes, begin, begin + np.repeat(sizes, sizes))
         pairs = np.flatnonzero(begin[1:] == begin[:-1])
         pairs = pairs[self.common(order[pairs], order[pairs + 1]) >= self.length]
         passages = np.lib.stride_tricks.sliding_window_view(self.data, self.length)
