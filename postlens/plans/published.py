@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators import backfill as bf
 from postlens.operators import messages as msg
 from postlens.operators import refresh as rf
 from postlens.operators import warehouse as wh
@@ -130,3 +131,12 @@ def incremental_fact_refresh(spark: SparkSession, base_dir: str, root: str | Non
     if not versions(spark, root):
         rf.refresh_fact(before.facts, root)
     return rf.refresh_fact(after.facts, root)
+
+
+def daily_load_backfill(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the export into the raw message table day by day; what each day's run changed.
+
+    The first run finds the table as the lake gives it.  A table that ``root`` already holds gets only the days it lacks.
+    """
+    w = LakeWarehouse(spark, base_dir)
+    return bf.backfill(w.raw, msg.typed_batch(w.normalized, w.run_time), root or new_output_dir(spark, "backfill"))
