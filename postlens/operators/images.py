@@ -105,15 +105,6 @@ def looks_like_image(content: bytes | None) -> bool:
     return any(content.startswith(sig) for sig in IMAGE_SIGNATURES)
 
 
-# The same signatures as upper-case hex, for the JVM-side test below.
-_SIGNATURE_HEX = r"\A(?:FFD8FF|89504E470D0A1A0A|474946383761|474946383961|424D|52494646[0-9A-F]{8}57454250)"
-
-
-def is_image_content(content: Column) -> Column:
-    """JVM-side ``looks_like_image``: true when the bytes start like an image file."""
-    return F.coalesce(F.hex(F.substring(content, 1, 12)).rlike(_SIGNATURE_HEX), F.lit(False))
-
-
 Detector = Callable[[bytes], list[dict]]
 
 

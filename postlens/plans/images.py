@@ -50,35 +50,6 @@ def image_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return img.image_summary(keys, w.table("detector_boxes"))
 
 
-class RecordedDetector:
-    """A detector that answers with the boxes recorded for each image path.
-
-    Real deployments pass a model factory to ``detect_objects``; where the
-    detector has already run, its recorded output per path stands in for it.
-    """
-
-    @staticmethod
-    def boxes(images: DataFrame, detector_boxes: DataFrame) -> DataFrame:
-        runs = img.latest_detector_runs(detector_boxes)
-        joined = images.join(runs, images["path"] == runs["image_path"], "left")
-        return joined.select(
-            "path", F.when(~img.is_image_content(F.col("content")), F.array().cast(img.BOX_TYPE))
-            .otherwise(img.kept_boxes(F.col("boxes"))).alias("boxes"),
-            F.col("image_path").isNotNull().alias("recorded"))
-
-
-def detect_objects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boxes of every image file: class, confidence and position per object.
-
-    Files that are not images (empty, broken) give no boxes; files the
-    detector has not processed yet are listed with null boxes.
-    """
-    w = DetectionWarehouse(spark, base_dir)
-    images = scan_images(w.table("image_files")).select("path", "content")
-    det = RecordedDetector.boxes(images, w.table("detector_boxes"))
-    return det.select("path", F.when(F.col("recorded") | (F.size("boxes") == 0), F.col("boxes")).alias("boxes"))
-
-
 def detections_csv_write(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write image summaries as a detection CSV and read it back as text."""
     target = path or new_output_dir(spark, "detections_csv")
@@ -169,18 +140,6 @@ def image_enrichment_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return fact
 
 
-def image_detection_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scan, detect, classify and summarize images, write the CSV and load the raw table."""
-    w = DetectionWarehouse(spark, base_dir)
-    keys = img.image_path_keys(scan_images(w.table("image_files")).select("path"))
-    summary = img.image_summary(keys, w.table("detector_boxes"))
-    target = new_output_dir(spark, "detections_csv")
-    write_detection_csv(dt_ops.summary_as_text(summary), target)
-    rows = read_detection_csv(spark, target)
-    loaded = dt_ops.detections_upsert(dt_ops.detections_csv_read(rows), w.run_time)
-    return write_table(loaded, "raw_detections")
-
-
 def image_post_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored image files against posts that should have images."""
     w = DetectionWarehouse(spark, base_dir)

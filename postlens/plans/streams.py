@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.session import ensure_utc
-from postlens.sources.tables import read_table, table_path
-from postlens.streaming import images as s_img
+from postlens.sources.tables import table_path
 from postlens.streaming import lake as s_lake
 from postlens.streaming import messages as s_msg
 
@@ -27,9 +26,3 @@ def stream_lake_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed records and rejects of every lake file, each file loaded once."""
     ensure_utc(spark)
     return s_lake.stream_lake_file_ingest_job(spark, table_path(base_dir, "lake_files"))
-
-
-def stream_image_detection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Detection records of image files as they appear."""
-    return s_img.stream_image_detection_job(spark, table_path(base_dir, "image_files"),
-                                            read_table(spark, base_dir, "detector_boxes"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 POSTS_SCHEMA = ("id bigint, channel_name string, date timestamp, text string, views int, forwards int, "
                 "media_kind string, mime_type string, entities array<string>, fetched_at timestamp")
 LAKE_FILES_SCHEMA = "file_path string, body string, written_at timestamp"
-IMAGE_FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
