@@ -9,7 +9,7 @@ from postlens.operators.dedup import latest_by_key
 from postlens.operators.messages import parse_lake_records
 from postlens.session import new_output_dir
 from postlens.sources.lake import lake_scan
-from postlens.streaming.common import LAKE_FILES_SCHEMA, batch_sink, parquet_stream, read_batches, run_to_end
+from postlens.streaming.common import BATCH_BYTES, LAKE_FILES_SCHEMA, batch_sink, parquet_stream, read_batches, run_to_end
 
 PARSED_SCHEMA = ("file_path string, position int, message_id bigint, channel_name string, "
                  "message_date timestamp, message_text string, views int, forwards int, has_media boolean, "
@@ -45,6 +45,6 @@ def ingested_records(spark: SparkSession, output_root: str) -> DataFrame:
 def stream_lake_file_ingest_job(spark: SparkSession, lake_files_path: str) -> DataFrame:
     """Run the lake file stream from ``lake_files_path`` into fresh records; return them."""
     root = new_output_dir(spark, "stream_lake_ingest")
-    stream_lake_file_ingest(parquet_stream(spark, lake_files_path, LAKE_FILES_SCHEMA), f"{root}/records",
-                            f"{root}/checkpoint")
+    stream_lake_file_ingest(parquet_stream(spark, lake_files_path, LAKE_FILES_SCHEMA, bytes_per_trigger=BATCH_BYTES),
+                            f"{root}/records", f"{root}/checkpoint")
     return ingested_records(spark, f"{root}/records")

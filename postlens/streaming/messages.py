@@ -1,154 +1,90 @@
-"""Keeping the raw message table and per-day counts current from the export stream."""
+"""Keeping the raw message table and per-day counts current from the export stream.
 
-from __future__ import annotations
+Both jobs keep the newest fetch of every post in the state store.  Each micro-batch stores the posts it
+touched with their newest fetch so far, so the last stored row of a post is the one that counts.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from postlens.session import ship_library_code
 
 from postlens.operators.dedup import latest_by_key
 from postlens.operators.messages import MESSAGE_KEY, normalize_posts
 from postlens.session import new_output_dir
-from postlens.streaming.common import batch_sink, read_batches, run_to_end
+from postlens.streaming.common import BATCH_BYTES, POSTS_SCHEMA, batch_sink, parquet_stream, read_batches, run_to_end
 
 UPSERT_COLUMNS = ("message_id", "channel_name", "message_date", "message_text", "views", "forwards",
                   "has_media", "image_path")
-_VERSION = "struct<t:timestamp,v:int,w:int,x:string,d:timestamp>"
-_CHANGES_SCHEMA = (f"message_id bigint, channel_name string, version {_VERSION}, message_date timestamp, "
-                   "message_text string, views int, forwards int, has_media boolean, image_path string, "
-                   "batch int")
+_CHANGES_SCHEMA = ("message_id bigint, channel_name string, message_date timestamp, message_text string, "
+                   "views int, forwards int, has_media boolean, image_path string, batch int")
 
 
-def _versioned(posts: DataFrame) -> DataFrame:
-    """Posts typed as raw rows with the version that orders their fetches."""
-    n = normalize_posts(posts)
-    version = F.struct(F.col("fetched_at").alias("t"), F.col("views").alias("v"),
-                       F.col("forwards").alias("w"), F.col("post_text").alias("x"),
-                       F.col("post_date").alias("d"))
-    return n.select("message_id", "channel_name", version.alias("version"),
-                    F.col("post_date").alias("message_date"), "message_text", "views", "forwards",
-                    "has_media", "image_path")
+def _newest_fetches(posts: DataFrame, *payload: str) -> DataFrame:
+    """Per post the newest fetch as ``b``: t fetched_at, v views, w forwards, x text, d date and the ``payload``.
+
+    Ties go to the greater views, forwards, text and date, nulls smallest.
+    """
+    version: list[Column] = [F.col("fetched_at").alias("t"), F.col("views").alias("v"), F.col("forwards").alias("w"),
+                             F.col("post_text").alias("x"), F.col("post_date").alias("d")]
+    return normalize_posts(posts).groupBy(*MESSAGE_KEY).agg(F.max(F.struct(*version, *payload)).alias("b"))
 
 
 def stream_message_upsert(posts_stream: DataFrame, output_root: str, checkpoint: str) -> None:
     """Upsert a stream of exported posts: the newest fetch of each post wins.
 
-    A streaming aggregate keeps the best version per key in the state store;
-    each micro-batch emits only the keys it improved ('update' mode), and a
-    copy with an older fetch or an exact repeat improves nothing.
+    A streaming aggregate keeps the newest fetch per key in the state store; each
+    micro-batch emits only the keys it touched ('update' mode), and a copy with an
+    older fetch or an exact repeat changes nothing.
     """
-    v = _versioned(posts_stream)
-    best = v.groupBy(*MESSAGE_KEY).agg(F.max(F.struct(
-        "version", "message_date", "message_text", "views", "forwards", "has_media", "image_path")).alias("b"))
-    changes = best.select(*MESSAGE_KEY, "b.*")
+    changes = _newest_fetches(posts_stream, "has_media", "image_path").select(
+        *MESSAGE_KEY, F.col("b.d").alias("message_date"), F.coalesce("b.x", F.lit("")).alias("message_text"),
+        F.col("b.v").alias("views"), F.col("b.w").alias("forwards"), "b.has_media", "b.image_path")
     run_to_end(changes.writeStream.outputMode("update").foreachBatch(batch_sink(output_root)), checkpoint)
 
 
 def upserted_table(spark: SparkSession, output_root: str) -> DataFrame:
-    """The current raw rows: per key, the best version any batch emitted."""
+    """The current raw rows: per key, what the last batch that touched it emitted."""
     changes = read_batches(spark, output_root, _CHANGES_SCHEMA)
-    return latest_by_key(changes, MESSAGE_KEY, [F.col("version")],
+    return latest_by_key(changes, MESSAGE_KEY, [F.col("batch")],
                          payload=list(UPSERT_COLUMNS[2:])).select(*UPSERT_COLUMNS)
 
 
 def stream_message_upsert_job(spark: SparkSession, posts_path: str) -> DataFrame:
     """Run the export stream from ``posts_path`` into a fresh table and return the table."""
-    from postlens.streaming.common import POSTS_SCHEMA, parquet_stream
     root = new_output_dir(spark, "stream_raw_messages")
-    stream_message_upsert(parquet_stream(spark, posts_path, POSTS_SCHEMA), f"{root}/changes",
-                          f"{root}/checkpoint")
+    stream_message_upsert(parquet_stream(spark, posts_path, POSTS_SCHEMA),
+                          f"{root}/changes", f"{root}/checkpoint")
     return upserted_table(spark, f"{root}/changes")
 
 
 # ------------------------------------------------------------- daily counts
 
-_STATE_SCHEMA = ("t timestamp, v int, w int, x string, d timestamp, channel string, day date, "
-                 "views bigint, has_day boolean")
-_DELTA_SCHEMA = "channel_name string, day date, posts bigint, views bigint"
-
-
-def _clean(value):
-    """A pandas cell as a plain Python value; NaN and NaT become None."""
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        return value
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _version_key(version: dict) -> tuple:
-    """Sort key of a version (fetched_at, views, forwards, text, date), nulls smallest."""
-    return tuple((0, 0) if version[k] is None else (1, version[k]) for k in ("t", "v", "w", "x", "d"))
-
-
-def _daily_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per post: keep its best version; when it changes, retract the old day and add the new one."""
-    old = None
-    if state.exists:
-        t, v, w, x, d, channel, day, views, has_day = state.get
-        old = {"t": t, "v": v, "w": w, "x": x, "d": d, "day": day, "views": views, "has_day": has_day}
-    best = old
-    for pdf in pdfs:
-        for row in pdf[["t", "v", "w", "x", "d"]].to_dict("records"):
-            candidate = {k: _clean(v) for k, v in row.items()}
-            if best is None or _version_key(candidate) > _version_key(best):
-                best = candidate
-    if best is old:
-        return
-    channel = key[1]
-    out = []
-    if old is not None and old["has_day"]:
-        out.append((channel, old["day"], -1, -int(old["views"])))
-    has_day = best["d"] is not None
-    day = best["d"].date() if has_day else None
-    views = 0 if best["v"] is None else int(best["v"])
-    if has_day:
-        out.append((channel, day, 1, views))
-    state.update((best["t"], best["v"], best["w"], best["x"], best["d"], channel, day, views, has_day))
-    if out:
-        yield pd.DataFrame(out, columns=["channel_name", "day", "posts", "views"])
+_POST_DAYS_SCHEMA = "message_id bigint, channel_name string, day date, views int, batch int"
 
 
 def stream_channel_daily_counts(posts_stream: DataFrame, output_root: str, checkpoint: str) -> None:
-    """Maintain per (channel, day) post and view counts from the export stream.
+    """Maintain the day and the views of every post, from which the counts per channel and day follow.
 
-    State per post holds its best version; a better copy, however late,
-    retracts the post from its old day and adds it to its new one, so the
-    counts stay correct without ever dropping late rows.
+    State per post holds its newest fetch; a newer copy, however late, moves the
+    post from its old day to its new one, so the counts stay correct without
+    ever dropping late rows.
     """
-    rows = posts_stream.select(
-        F.col("id").alias("message_id"), "channel_name", F.col("fetched_at").alias("t"),
-        F.col("views").alias("v"), F.col("forwards").alias("w"), F.col("text").alias("x"),
-        F.col("date").alias("d"))
-    ship_library_code()
-    deltas = rows.groupBy("message_id", "channel_name").applyInPandasWithState(
-        _daily_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(deltas.writeStream.outputMode("append").foreachBatch(batch_sink(output_root)), checkpoint)
+    days = _newest_fetches(posts_stream).select(*MESSAGE_KEY, F.to_date("b.d").alias("day"), F.col("b.v").alias("views"))
+    run_to_end(days.writeStream.outputMode("update").foreachBatch(batch_sink(output_root)), checkpoint)
 
 
 def daily_counts_table(spark: SparkSession, output_root: str) -> DataFrame:
-    """Current counts: the sum of all deltas per channel and day, days with posts only."""
-    deltas = read_batches(spark, output_root, f"{_DELTA_SCHEMA}, batch int")
-    return (deltas.groupBy("channel_name", "day")
-                  .agg(F.sum("posts").alias("posts"), F.sum("views").alias("views"))
-                  .filter(F.col("posts") > 0))
+    """Current posts and views per channel and day, each post counted on its last known day only."""
+    posts = latest_by_key(read_batches(spark, output_root, _POST_DAYS_SCHEMA), MESSAGE_KEY, [F.col("batch")],
+                          payload=["day", "views"])
+    return (posts.filter(F.col("day").isNotNull()).groupBy("channel_name", "day")
+                 .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.coalesce("views", F.lit(0))).alias("views")))
 
 
 def stream_channel_daily_counts_job(spark: SparkSession, posts_path: str) -> DataFrame:
     """Run the export stream from ``posts_path`` into fresh counts and return them."""
-    from postlens.streaming.common import POSTS_SCHEMA, parquet_stream
     root = new_output_dir(spark, "stream_daily_counts")
-    stream_channel_daily_counts(parquet_stream(spark, posts_path, POSTS_SCHEMA), f"{root}/deltas",
-                                f"{root}/checkpoint")
-    return daily_counts_table(spark, f"{root}/deltas")
+    stream_channel_daily_counts(parquet_stream(spark, posts_path, POSTS_SCHEMA, bytes_per_trigger=BATCH_BYTES),
+                                f"{root}/days", f"{root}/checkpoint")
+    return daily_counts_table(spark, f"{root}/days")

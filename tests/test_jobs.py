@@ -16,6 +16,7 @@ from postlens.operators import patterns as pt
 from postlens.operators import reports as rp
 from postlens.plans import ingest, streams
 from postlens.plans.warehouse import MessageWarehouse
+from postlens.session import work_root
 from postlens.sources.detection_csv import read_detection_csv, write_detection_csv
 from postlens.sources.lake_store import read_lake_lines, write_lake_lines
 from postlens.streaming import messages as s_msg
@@ -63,6 +64,16 @@ def test_stream_daily_counts_correct_late_copies(spark, small, scratch):
     assert got == sorted(map(tuple, expected.collect()))
 
 
+@pytest.mark.parametrize("job, kind", [(s_msg.stream_channel_daily_counts_job, "stream_daily_counts")])
+def test_catching_up_takes_as_many_batches_as_the_data_needs_not_as_it_has_files(spark, small, scratch, job, kind):
+    _split_posts(spark, small, scratch)
+    folder = f"{work_root(spark)}/{kind}".removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert job(spark, f"{scratch}/in/*").count()
+    (made,) = set(os.listdir(folder)) - before
+    assert [n for n in os.listdir(f"{folder}/{made}/checkpoint/commits") if n.isdigit()] == ["0"]
+
+
 def test_stream_lake_ingest_equals_batch_parse(spark, small):
     got = sorted(map(tuple, streams.stream_lake_file_ingest(spark, small).collect()))
     assert got == sorted(map(tuple, ingest.messages_parse(spark, small).collect()))
