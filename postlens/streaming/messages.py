@@ -53,7 +53,7 @@ def upserted_table(spark: SparkSession, output_root: str) -> DataFrame:
 def stream_message_upsert_job(spark: SparkSession, posts_path: str) -> DataFrame:
     """Run the export stream from ``posts_path`` into a fresh table and return the table."""
     root = new_output_dir(spark, "stream_raw_messages")
-    stream_message_upsert(parquet_stream(spark, posts_path, POSTS_SCHEMA),
+    stream_message_upsert(parquet_stream(spark, posts_path, POSTS_SCHEMA, bytes_per_trigger=BATCH_BYTES),
                           f"{root}/changes", f"{root}/checkpoint")
     return upserted_table(spark, f"{root}/changes")
 

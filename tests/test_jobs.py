@@ -64,7 +64,8 @@ def test_stream_daily_counts_correct_late_copies(spark, small, scratch):
     assert got == sorted(map(tuple, expected.collect()))
 
 
-@pytest.mark.parametrize("job, kind", [(s_msg.stream_channel_daily_counts_job, "stream_daily_counts")])
+@pytest.mark.parametrize("job, kind", [(s_msg.stream_channel_daily_counts_job, "stream_daily_counts"),
+                                       (s_msg.stream_message_upsert_job, "stream_raw_messages")])
 def test_catching_up_takes_as_many_batches_as_the_data_needs_not_as_it_has_files(spark, small, scratch, job, kind):
     _split_posts(spark, small, scratch)
     folder = f"{work_root(spark)}/{kind}".removeprefix("file:")
