@@ -226,6 +226,24 @@ def test_token_files_come_back_in_order(spark, docs, rows, nothing):
     assert (code.slice(700, 3_000) == ids[700:3_000]).all()
 
 
+def test_only_words_that_the_tokenizer_may_change_take_a_whole_encoding():
+    from tokenizers import Tokenizer
+    whole, sent = Tokenizer.from_str(tokenizer_spec()), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    table = tokenfiles.WordTable(tokenizer_spec())
+    table.tokenizer = Recorder()
+    text = "Nothing cafés don't 12 nothing, <unk> everything e\u0301t"
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    ids, _ = table.encode(data, np.array([0, len(data)]))
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sent and not any(re.fullmatch("[a-z]+", t) for t in sent)
+
+
 def test_word_pair_model_sums_to_one_and_scores_every_text(docs, rows, nothing):
     found = katz.score_texts(docs).collect()
     tokens = {r[0]: len(words_of(r[1])) + 1 for r in rows}
