@@ -14,7 +14,7 @@ from postlens.operators import patterns as pt
 from postlens.operators import reports as rp
 from postlens.operators import summaries as sm
 from postlens.operators import trends
-from postlens.functions.text import qualifying_terms
+from postlens.functions.text import marked_terms
 from postlens.plans.defaults import AS_OF
 from postlens.plans.published import opened
 from postlens.plans.warehouse import MessageWarehouse
@@ -111,18 +111,16 @@ def approx_channel_view_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 def top_terms_by_channel_month(spark: SparkSession, base_dir: str, per_group: int = 5) -> DataFrame:
     """Leading terms of each channel month, ranked as in the top-terms report.
 
-    Mentions are first aggregated per (channel, month, term, message) and then
-    per term; the rank filter is a constant, so Spark limits each group
+    A fact row is a post of its own, so its mentions are told apart within the row and no table of
+    posts and terms is built.  The rank filter is a constant, so Spark limits each group
     map-side before the final window.
     """
     w = opened(spark, base_dir)
     facts = w.facts_named.join(F.broadcast(w.dates.select("date_key", "year", "month")), "date_key")
     occ = facts.filter(F.length(F.trim("message_text")) > 0).select(
-        "channel_name", "year", "month", "message_id", "views",
-        F.explode(qualifying_terms(F.col("message_text"))).alias("term"))
-    per_msg = occ.groupBy("channel_name", "year", "month", "term", "message_id").agg(F.sum("views").alias("views"))
-    per_term = (per_msg.groupBy("channel_name", "year", "month", "term")
-                .agg(F.count(F.lit(1)).alias("mention_count"), F.sum("views").alias("total_views")))
+        "channel_name", "year", "month", "views", F.explode(marked_terms(F.col("message_text"))).alias("t"))
+    per_term = (occ.groupBy("channel_name", "year", "month", F.col("t.term").alias("term"))
+                .agg(F.count_if("t.first").alias("mention_count"), F.sum("views").alias("total_views")))
     order = Window.partitionBy("channel_name", "year", "month").orderBy(
         F.col("mention_count").desc(), F.col("total_views").desc(), F.col("term").asc())
     return (per_term.withColumn("rank", F.row_number().over(order).cast("int"))

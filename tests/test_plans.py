@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import messages as msg
 from postlens.operators.dedup import latest_by_key
-from postlens.plans import reports
+from postlens.plans import analyses, reports, requests
 from postlens.plans.warehouse import MessageWarehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -53,6 +53,24 @@ def test_upsert_is_one_grouped_aggregate(spark, data_root):
     assert "SortAggregate" in text or "HashAggregate" in text
 
 
+def grouped_by(text: str) -> list[str]:
+    return [line for line in text.split("\n") if line.startswith("Keys [")]
+
+
+def test_monthly_terms_build_no_table_of_posts_and_terms(spark, data_root):
+    keys = grouped_by(plan_text(analyses.top_terms_by_channel_month(spark, os.path.join(data_root, "sf0.001"))))
+    assert keys and not any("term" in k and "message_id" in k for k in keys)
+
+
+def test_term_pairs_read_the_posts_once(spark, data_root):
+    text = plan_text(analyses.frequent_term_pairs(spark, os.path.join(data_root, "sf0.001"), 0.2))
+    assert "channel_posts" not in text and "lake_files" not in text
+
+
+def test_word_searches_are_answered_without_grouping_posts(spark, data_root):
+    assert not any("message_id" in k for k in grouped_by(plan_text(requests.word_search_answers(spark, os.path.join(data_root, "sf0.001")))))
+
+
 rows = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["a", "b"]), st.integers(0, 3),
                           st.one_of(st.none(), st.integers(-1, 5)), st.one_of(st.none(), st.sampled_from(["x", "y"]))),
                 min_size=1, max_size=12)
