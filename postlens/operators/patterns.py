@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import qualifying_terms
 from postlens.operators.components import connected_components
+from postlens.sources.store import write_table
 
 MIN_SHARED_TEXT = 40
 
@@ -55,16 +56,19 @@ def channel_term_share(facts: DataFrame, terms: Sequence[str]) -> DataFrame:
 def frequent_term_pairs(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Pairs of terms that occur together in at least ``min_share`` of all posts, with their lift.
 
-    Both terms of such a pair are that frequent themselves, and only few terms can be: a post is first reduced
-    to its frequent terms, so the pairs it gives do not grow with its length.
+    Both terms of such a pair are that frequent themselves, and only few terms can be (the mean number of terms in a post
+    divided by ``min_share`` at most): each post is first reduced to them within its row, so its pairs do not grow with its length.
     """
-    total = facts.count()
-    terms = facts.select("message_id", "channel_name", F.explode(F.array_distinct(qualifying_terms(F.col("message_text")))).alias("term"))
-    frequent = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") / F.lit(total) >= min_share)
-    posts = (terms.join(frequent, "term").groupBy("message_id", "channel_name")
-             .agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("t")))
-    pairs = F.flatten(F.transform("t", lambda a, i: F.transform(F.slice("t", i + 2, F.size("t")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    return (posts.select(F.explode(pairs).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("posts_together"))
-            .filter(F.col("posts_together") / F.lit(total) >= min_share)
-            .select(F.col("p.a.term").alias("term_a"), F.col("p.b.term").alias("term_b"), "posts_together",
-                    (F.col("posts_together").cast("double") * total / (F.col("p.a.n").cast("double") * F.col("p.b.n"))).alias("lift")))
+    posts = write_table(facts.select(F.array_distinct(qualifying_terms(F.col("message_text"))).alias("terms")), "post_terms")
+    total = posts.count()
+    counts = posts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    frequent = write_table(counts.filter(F.col("n") / F.lit(total) >= min_share), "frequent_terms")
+    known = F.lit([r.term for r in frequent.select("term").collect()]).cast("array<string>")
+    left = posts.select(F.sort_array(F.array_intersect("terms", known)).alias("t")).select("t", F.posexplode("t").alias("i", "term_a"))
+    pairs = (left.select("term_a", F.explode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("term_b"))
+             .groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("posts_together"))
+             .filter(F.col("posts_together") / F.lit(total) >= min_share))
+    return (pairs.join(frequent.select(F.col("term").alias("term_a"), F.col("n").alias("n_a")), "term_a")
+            .join(frequent.select(F.col("term").alias("term_b"), F.col("n").alias("n_b")), "term_b")
+            .select("term_a", "term_b", "posts_together",
+                    (F.col("posts_together").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
