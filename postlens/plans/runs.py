@@ -138,7 +138,9 @@ def _scrape(w: DetectionWarehouse, run_date: dt.date, lake_root: str | None) ->
     spark = w.spark
     if lake_root is None:
         root = new_output_dir(spark, "lake")
-        existing = lk.existing_lake_records(w.parsed)
+        # the lake is parsed and its records are placed once; four steps read them
+        w.__dict__["parsed"] = write_table(w.parsed, "lake_records")
+        existing = write_table(lk.existing_lake_records(w.parsed), "stored_records")
         stored_keys = w.parsed.filter(F.col("reason").isNull()).select("message_id", "channel_name")
         write_lake_lines(existing, root, new_lake=True)
     else:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from postlens.operators import messages as msg
 from postlens.operators.dedup import latest_by_key
-from postlens.plans import analyses, reports, requests
+from postlens.plans import analyses, reports, requests, runs
+from postlens.plans.defaults import AS_OF
+from postlens.plans.detections import DetectionWarehouse
 from postlens.plans.warehouse import MessageWarehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -71,6 +73,12 @@ def test_word_searches_are_answered_without_grouping_posts(spark, data_root):
     assert not any("message_id" in k for k in grouped_by(plan_text(requests.word_search_answers(spark, os.path.join(data_root, "sf0.001")))))
 
 
+def test_a_scrape_parses_the_lake_once(spark, data_root):
+    w = DetectionWarehouse(spark, os.path.join(data_root, "sf0.001"))
+    runs._scrape(w, AS_OF, None)
+    assert "lake_files" not in plan_text(w.parsed)
+
+
 rows = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["a", "b"]), st.integers(0, 3),
                           st.one_of(st.none(), st.integers(-1, 5)), st.one_of(st.none(), st.sampled_from(["x", "y"]))),
                 min_size=1, max_size=12)

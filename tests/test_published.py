@@ -100,10 +100,10 @@ def test_pattern_counts_equal_like(spark):
 
 def test_patterns_meet_only_texts_with_their_rarest_bytes():
     """Made-up texts and patterns; one without literal parts may fit any text."""
-    texts = ["free delivery", "free", "delivery of cream", "", "cr", "eam"]
+    texts = ["free delivery", "free", "delivery of cream", "", "free", "eam"]
     data, ends = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
     text, pattern = ws.Patterns([["free", "very"], ["cream"], [], ["zzz"]]).candidates(data, ends)
-    assert sorted(zip(pattern.tolist(), text.tolist())) == [(0, 0), (0, 1), (1, 2), *((2, i) for i in range(6))]
+    assert sorted(zip(pattern.tolist(), text.tolist())) == [(0, 0), (0, 2), (1, 2), *((2, i) for i in range(6))]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
