@@ -18,6 +18,7 @@ from postlens.operators import lake as lk
 from postlens.operators import messages as msg
 from postlens.operators import quality as q
 from postlens.operators import reports as rp
+from postlens.operators import requests as rq
 from postlens.operators import warehouse as wh
 from postlens.sources.lake import lake_file_status, lake_scan
 
@@ -65,6 +66,20 @@ def test_ties_are_broken_alphabetically(spark):
     assert [r.term for r in rp.top_terms(f).collect()] == ["alpha", "zeta"]
 
 
+def test_mentions_are_counted_per_message_id_whatever_the_channel(spark):
+    f = facts(spark, [(1, "a", "abc abc def", 5, 0, D), (1, "b", "Abc ghi", 7, 0, D), (2, "a", "abc", 1, 0, D), (3, "a", "  ", 1, 0, D)])
+    counts = {r.term: r.mention_count for r in rp.term_mention_counts(f).collect()}
+    assert counts == {"abc": 2, "def": 1, "ghi": 1} == {r.term: r.mention_count for r in rp.term_totals(f).collect()}
+
+
+def test_activity_requests_count_the_posts_and_periods_of_their_window(spark):
+    f = facts(spark, [(i, "a", "x", 1, 0, dt.date(2024, 5, day)) for i, day in enumerate((1, 6, 6, 7, 13))])
+    asked = [(1, "a", "daily", 7), (2, "a", "weekly", 7), (3, "a", "daily", 7), (4, "b", "weekly", 7), (5, "a", "daily", 12)]
+    ok = spark.createDataFrame(asked, "request_id int, channel_name string, period string, days_back int").select(
+        "*", F.lit("channel_activity").alias("endpoint"), surrogate_key("channel_name").alias("channel_key"), F.lit(dt.date(2024, 5, 13)).alias("as_of"))
+    assert sorted(map(tuple, rq.activity_request_rows(ok, f).collect())) == [(1, 4, 3), (2, 4, 2), (3, 4, 3), (4, 0, 0), (5, 5, 4)]
+
+
 def test_activity_range_includes_both_ends(spark):
     as_of = dt.date(2025, 7, 1)
     days = [as_of, as_of - dt.timedelta(days=30), as_of - dt.timedelta(days=31)]
