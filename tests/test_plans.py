@@ -73,6 +73,12 @@ def test_word_searches_are_answered_without_grouping_posts(spark, data_root):
     assert not any("message_id" in k for k in grouped_by(plan_text(requests.word_search_answers(spark, os.path.join(data_root, "sf0.001")))))
 
 
+def test_word_searches_leave_out_posts_before_channels_are_asked_for(spark, data_root):
+    text = plan_text(requests.word_search_answers(spark, os.path.join(data_root, "sf0.001")))
+    limits = [line for line in text.split("\n") if line.startswith("Arguments: [what#") and "row_number()" in line]
+    assert any("channel_name#" in line.split("]")[0] for line in limits)
+
+
 def test_request_status_moves_no_row_per_term_and_post_or_request_and_day(spark, data_root):
     keys = grouped_by(plan_text(requests.report_request_status(spark, os.path.join(data_root, "sf0.001"))))
     assert keys and not any("term" in k and "message_id" in k or "request_id" in k for k in keys)
